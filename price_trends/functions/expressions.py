@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number once its comma has become a dot: optional sign, digits,
-# optional fraction.  Thousands separators, units and words do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# Characters a plain decimal number is made of once its comma has become a dot.
+DECIMAL_CHARACTERS = "0123456789.+-"
 # A day-first date with exactly two, two and four digits.
 DAY_FIRST_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
@@ -27,19 +26,29 @@ def normalize_name(c: Column | str) -> Column:
 
 
 def parse_decimal_comma(c: Column | str) -> Column:
-    """Double from a decimal-comma number (``62,5`` -> 62.5); null otherwise."""
+    """Double from a decimal-comma number (``62,5`` -> 62.5); null otherwise.
+
+    Only digits, one dot and a leading sign are accepted: the character check
+    rules out what a double cast would also take (exponents, ``NaN``,
+    ``Infinity``, padding, type suffixes), and the cast rejects misplaced dots
+    or signs.
+    """
     dotted = F.translate(_col(c), ",", ".")
-    return F.when(dotted.rlike(DECIMAL_PATTERN), dotted.try_cast("double"))
+    plain = F.translate(dotted, DECIMAL_CHARACTERS, "") == F.lit("")
+    return F.when(plain, dotted.try_cast("double"))
 
 
 def parse_date(c: Column | str, fmt: str = "dd/MM/yyyy") -> Column:
     """Date from ``dd/MM/yyyy`` text naming a real calendar day; null otherwise
     (``5/3/2021``, ``2021-03-15`` and ``31/02/2022`` all give null)."""
     raw = _col(c)
-    parsed = F.try_to_date(raw, fmt)
     if fmt == "dd/MM/yyyy":
-        return F.when(raw.rlike(DAY_FIRST_DATE_PATTERN), parsed)
-    return parsed
+        # Shape checked first; the ISO form then goes through Spark's fast date
+        # cast, which rejects days that do not exist (31/02).
+        iso = F.concat(F.substring(raw, 7, 4), F.lit("-"), F.substring(raw, 4, 2), F.lit("-"),
+                       F.substring(raw, 1, 2))
+        return F.when(raw.rlike(DAY_FIRST_DATE_PATTERN), iso.try_cast("date"))
+    return F.try_to_date(raw, fmt)
 
 
 def sale_year(c: Column | str) -> Column:

@@ -18,6 +18,7 @@ from price_trends.config import DEFAULT_RULES, END_YEAR, MATRIX_YEARS, START_YEA
 from price_trends.operators import analytics, audits, eligibility, selections, store_changes, trends
 from price_trends.operators.cleaning import clean_transactions as _clean
 from price_trends.operators.cleaning import selected_lines
+from price_trends.plans.staging import materialized_sales
 from price_trends.sources.tables import read_lines_table, read_selections, read_store as _read_store
 
 DEFAULT_DEPT = "33"
@@ -48,6 +49,11 @@ def _eligible(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
     return eligibility.eligible_sales(_clean(lines(spark, tables_dir), rules), rules)
 
 
+def _sales(spark: SparkSession, tables_dir: str, rules: Rules) -> DataFrame:
+    """Eligible sales as the trend computations read them, parsed once."""
+    return materialized_sales(lines(spark, tables_dir), rules)
+
+
 # Raw lines and cleaning ---------------------------------------------------
 
 def source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,11 +95,11 @@ def lines_by_file_and_year(spark: SparkSession, tables_dir: str, rules: Rules =
 # Trends from raw lines ----------------------------------------------------
 
 def yearly_trends(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return trends.yearly_trends(_eligible(spark, tables_dir, rules))
+    return trends.yearly_trends(_sales(spark, tables_dir, rules))
 
 
 def yearly_trends_per_file(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return trends.yearly_trends_per_file(_eligible(spark, tables_dir, rules))
+    return trends.yearly_trends_per_file(_sales(spark, tables_dir, rules))
 
 
 def approx_yearly_trends(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -113,7 +119,7 @@ def batch_preview(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_R
 
 
 def keys_spanning_files(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return trends.keys_spanning_files(_eligible(spark, tables_dir, rules))
+    return trends.keys_spanning_files(_sales(spark, tables_dir, rules))
 
 
 def raw_to_top_growth_by_department(spark: SparkSession, tables_dir: str, start: int = START_YEAR,
