@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters a plain decimal number is made of once its comma has become a dot.
-DECIMAL_CHARACTERS = "0123456789.+-"
+# A plain decimal number once its comma has become a dot is made of digits, a
+# dot and a sign only.
+DECIMAL_CHARACTERS_PATTERN = r"^[0-9.+-]+$"
 # A day-first date with exactly two, two and four digits.
 DAY_FIRST_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
@@ -33,9 +34,8 @@ def parse_decimal_comma(c: Column | str) -> Column:
     ``Infinity``, padding, type suffixes), and the cast rejects misplaced dots
     or signs.
     """
-    dotted = F.translate(_col(c), ",", ".")
-    plain = F.translate(dotted, DECIMAL_CHARACTERS, "") == F.lit("")
-    return F.when(plain, dotted.try_cast("double"))
+    dotted = F.replace(_col(c), F.lit(","), F.lit("."))
+    return F.when(dotted.rlike(DECIMAL_CHARACTERS_PATTERN), dotted.try_cast("double"))
 
 
 def parse_date(c: Column | str, fmt: str = "dd/MM/yyyy") -> Column:

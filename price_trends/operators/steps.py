@@ -1,0 +1,105 @@
+"""Single steps of the loader and the dashboard as named DataFrame functions.
+
+The composite operators (``eligible_sales``, ``yearly_trends``, the analytics)
+chain these same conditions; the steps are exposed for users who assemble
+their own pipelines, one transformation at a time, e.g.
+``clean.transform(filter_nature).transform(filter_surface)``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from price_trends.config import DEFAULT_RULES, TOP_K
+from price_trends.operators.eligibility import price_per_m2, rule_checks
+from price_trends.schema import TREND_KEYS
+
+
+def _rule(name: str, rules=DEFAULT_RULES):
+    return dict(rule_checks(rules))[name]
+
+
+def filter_nature(df: DataFrame, nature: str = DEFAULT_RULES.nature) -> DataFrame:
+    """Exact, case-sensitive, untrimmed match of the kind of transfer."""
+    return df.where(F.coalesce(F.col("nature_mutation") == F.lit(nature), F.lit(False)))
+
+
+def filter_property_type(df: DataFrame, types: Sequence[str] = DEFAULT_RULES.property_types) -> DataFrame:
+    """Houses and flats (pooled afterwards)."""
+    return df.where(F.coalesce(F.col("type_local").isin(*types), F.lit(False)))
+
+
+def filter_surface(df: DataFrame, above: float = DEFAULT_RULES.min_surface) -> DataFrame:
+    return df.where(F.coalesce(F.col("surface_bati") > F.lit(above), F.lit(False)))
+
+
+def filter_value(df: DataFrame, above: float = DEFAULT_RULES.min_value) -> DataFrame:
+    return df.where(F.coalesce(F.col("valeur_fonciere") > F.lit(above), F.lit(False)))
+
+
+def filter_dated(df: DataFrame) -> DataFrame:
+    return df.where(_rule("date"))
+
+
+def drop_missing_measures(df: DataFrame) -> DataFrame:
+    """Drop lines without a value or a surface (already implied by the bounds)."""
+    return df.dropna(subset=["valeur_fonciere", "surface_bati"])
+
+
+def with_price_per_m2(df: DataFrame) -> DataFrame:
+    return df.withColumn("prix_m2", price_per_m2())
+
+
+def filter_price_band(df: DataFrame, low: float = DEFAULT_RULES.price_low,
+                      high: float = DEFAULT_RULES.price_high) -> DataFrame:
+    """Strictly between the bounds (``between`` would be inclusive)."""
+    prix = F.col("prix_m2")
+    return df.where(F.coalesce((prix > F.lit(low)) & (prix < F.lit(high)), F.lit(False)))
+
+
+def rename_keys(df: DataFrame) -> DataFrame:
+    """Department code under the store's column name."""
+    return df.withColumnsRenamed({"code_departement": "code_dept"})
+
+
+def filter_department(trends: DataFrame, dept: str) -> DataFrame:
+    return trends.where(F.col("code_dept") == dept)
+
+
+def filter_commune(trends: DataFrame, dept: str, commune: str) -> DataFrame:
+    return trends.where((F.col("code_dept") == dept) & (F.col("commune") == commune))
+
+
+def filter_comparable(growth: DataFrame) -> DataFrame:
+    """Communes priced in both compared years."""
+    return growth.where(F.col("evolution").isNotNull())
+
+
+def history_columns(df: DataFrame) -> DataFrame:
+    return df.select("annee", "prix_median", "nb_ventes")
+
+
+def sort_by_year(df: DataFrame) -> DataFrame:
+    return df.orderBy("annee")
+
+
+def top_k(growth: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Largest growth first, ties by commune, cut at ``k`` (one department)."""
+    return growth.orderBy(F.col("evolution").desc(), F.col("commune").asc()).limit(k)
+
+
+def preview(trends: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` trend rows in key order."""
+    return trends.orderBy(*[F.col(k).asc_nulls_first() for k in TREND_KEYS]).limit(n)
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Batches stacked as the store holds them: UNION ALL by name, duplicate
+    keys kept."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out

@@ -88,3 +88,25 @@ def keys_spanning_files(eligible: DataFrame) -> DataFrame:
         *[trends[k] for k in TREND_KEYS],
         files["n_files"].cast("long").alias("n_files"),
         trends["nb_ventes"], trends["prix_median"])
+
+
+def department_yearly_trends(eligible: DataFrame) -> DataFrame:
+    """Exact median price per m2 and sales count per department and year, all
+    communes pooled.  Department groups are far larger than commune groups
+    (one department can hold a large share of all sales), which the two-pass
+    median handles without gathering a group in one task."""
+    sales = eligible.select(F.col("code_departement").alias("code_dept"), "annee", "prix_m2")
+    med = exact_median(sales, ["code_dept", "annee"], "prix_m2")
+    return med.select("code_dept", "annee", round_price("median").alias("prix_median"),
+                      F.col("n").cast("long").alias("nb_ventes"))
+
+
+def yearly_trends_by_property_type(eligible: DataFrame) -> DataFrame:
+    """The yearly trends with houses and flats kept apart: one row per
+    (code_dept, commune, annee, type_local)."""
+    sales = eligible.select(F.col("code_departement").alias("code_dept"), "commune", "annee",
+                            "type_local", "prix_m2")
+    keys = [*TREND_KEYS, "type_local"]
+    med = exact_median(sales, keys, "prix_m2")
+    return med.select(*keys, round_price("median").alias("prix_median"),
+                      F.col("n").cast("long").alias("nb_ventes"))

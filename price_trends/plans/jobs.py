@@ -102,6 +102,15 @@ def yearly_trends_per_file(spark: SparkSession, tables_dir: str, rules: Rules =
     return trends.yearly_trends_per_file(_sales(spark, tables_dir, rules))
 
 
+def department_yearly_trends(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.department_yearly_trends(_sales(spark, tables_dir, rules))
+
+
+def yearly_trends_by_property_type(spark: SparkSession, tables_dir: str,
+                                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.yearly_trends_by_property_type(_sales(spark, tables_dir, rules))
+
+
 def approx_yearly_trends(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return trends.approx_yearly_trends(_eligible(spark, tables_dir, rules))
 

@@ -61,6 +61,7 @@ def _round2(expr: str) -> str:
 
 
 def _trends(keys: str) -> str:
+    """Exact medians by row numbering over the eligible sales, per ``keys``."""
     return f"""
 SELECT {keys}, {_round2('max(CASE WHEN r = (n - 1) // 2 THEN prix_m2 END) * 0.5 + max(CASE WHEN r = n // 2 THEN prix_m2 END) * 0.5')} AS prix_median,
        CAST(max(n) AS BIGINT) AS nb_ventes
@@ -68,7 +69,7 @@ FROM (
   SELECT {keys}, prix_m2,
          row_number() OVER (PARTITION BY {keys} ORDER BY prix_m2) - 1 AS r,
          count(*) OVER (PARTITION BY {keys}) AS n
-  FROM (SELECT source_file, code_departement AS code_dept, commune, annee, prix_m2
+  FROM (SELECT source_file, code_departement AS code_dept, commune, annee, type_local, prix_m2
         FROM ({ELIGIBLE_SALES_SQL}) e) s
 ) ranked
 GROUP BY {keys}
@@ -77,6 +78,8 @@ GROUP BY {keys}
 
 YEARLY_TRENDS_SQL = _trends("code_dept, commune, annee")
 YEARLY_TRENDS_PER_FILE_SQL = _trends("source_file, code_dept, commune, annee")
+DEPARTMENT_YEARLY_TRENDS_SQL = _trends("code_dept, annee")
+YEARLY_TRENDS_BY_PROPERTY_TYPE_SQL = _trends("code_dept, commune, annee, type_local")
 
 SOURCE_FILES_SQL = """
 SELECT source_file,
@@ -339,6 +342,8 @@ BY_JOB = {
     "lines_by_file_and_year": LINES_BY_FILE_AND_YEAR_SQL,
     "yearly_trends": YEARLY_TRENDS_SQL,
     "yearly_trends_per_file": YEARLY_TRENDS_PER_FILE_SQL,
+    "department_yearly_trends": DEPARTMENT_YEARLY_TRENDS_SQL,
+    "yearly_trends_by_property_type": YEARLY_TRENDS_BY_PROPERTY_TYPE_SQL,
     "load_summary": LOAD_SUMMARY_SQL,
     "batch_preview": BATCH_PREVIEW_SQL,
     "keys_spanning_files": KEYS_SPANNING_FILES_SQL,

@@ -8,7 +8,7 @@ from price_trends.config import DEFAULT_RULES, Rules, shared_work_dir
 from price_trends.operators.cleaning import clean_transactions
 from price_trends.operators.eligibility import eligible_sales
 
-SALE_COLUMNS = ("source_file", "code_departement", "commune", "annee", "prix_m2")
+SALE_COLUMNS = ("source_file", "code_departement", "commune", "annee", "type_local", "prix_m2")
 
 
 def materialized_sales(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
