@@ -31,11 +31,11 @@ def _rows(df):
 def test_stream_refresh_equals_batch_over_all_files_after_restarts(spark, workdir):
     staging, watched = os.path.join(workdir, "staging"), os.path.join(workdir, "in")
     write_file(staging, "b.txt", B_TXT)
-    write_file(staging, "late-2024.txt", LATE_TXT)
+    write_file(staging, "late 2024+x.txt", LATE_TXT)
     write_file(staging, "a.txt", A_TXT)
     write_file(staging, "skip.TXT", A_TXT)
     store, ledger, cp = (os.path.join(workdir, x) for x in ("store", "ledger", "cp"))
-    for names in (["b.txt", "skip.TXT"], ["late-2024.txt"], ["a.txt"], []):
+    for names in (["b.txt", "skip.TXT"], ["late 2024+x.txt"], ["a.txt"], []):
         for n in names:
             _land(staging, watched, n)
         stream_refresh(spark, watched, store, ledger, cp, HEADER).awaitTermination()
