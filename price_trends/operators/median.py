@@ -1,20 +1,24 @@
 """Exact and approximate medians per group that hold up when one group is huge.
 
 Spark's ``median`` keeps every distinct value of a group in one aggregation
-buffer, so a municipality holding a third of all sales would land in a single
-task.  ``exact_median`` instead works in two distributed passes:
-
-1. A mergeable quantile sketch per group (``percentile_approx``, partial
-   aggregation on every partition) brackets the middle ranks between two
-   sample values ``lo`` and ``hi``, together with the exact group size.
-2. Each value is tagged against its group's bracket: values below ``lo`` are
-   only counted, values above ``hi`` are dropped, values inside are kept.
-   The map-side combine collapses the "below" rows to one count per group and
-   partition, so what is shuffled is the bracket's distinct values, about
-   ``2 * margin`` of the group instead of the whole group.  A running count
-   over those few values finds the exact middle value(s).
-
-The sketch's rank error is bounded by ``1 / accuracy``; the bracket is that
+buffer, so a municipality or department holding a third of all sales would
+land in a single task.  ``exact_median`` brackets the middle instead:
+
+1. **Sketch.**  A mergeable quantile sketch per group (``percentile_approx``,
+   partially aggregated on every partition) gives the exact group size ``n``
+   and two sample values ``lo`` and ``hi`` around the middle ranks.
+2. **Refine (huge groups only).**  For a group too large for step 3, a second
+   sketch over the values inside ``[lo, hi]`` alone, read on a grid of
+   quantiles, narrows the bracket around the middle ranks by about a further
+   thousand times.  Groups of ordinary size skip this branch; when no group
+   is that large, the branch processes nothing.
+3. **Count.**  Each value is tagged against its group's bracket: values below
+   ``lo`` are only counted, values above ``hi`` are dropped, values inside are
+   kept.  The map-side combine collapses the "below" rows to one count per
+   group and partition, so the shuffle carries only the bracket's distinct
+   values, and a running count over them finds the exact middle value(s).
+
+The sketches' rank error is bounded by ``1 / accuracy``; each bracket is that
 bound widened by a safety factor.  Should a bracket ever miss the middle, the
 query fails loudly instead of returning a wrong median.
 """
@@ -27,8 +31,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
-# Half-width of the bracket in units of the sketch's rank error.
+# Half-width of the first bracket in units of the sketch's rank error.
 BRACKET_FACTOR = 5
+# Most distinct values one group may bring to the final running count.
+MAX_WINDOW_VALUES = 1_000_000
+# Quantile grid of the refining sketch, and that sketch's accuracy.
+REFINE_GRID = 1000
+REFINE_ACCURACY = 100 * REFINE_GRID
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,25 +53,34 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str,
-                 accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Exact median of ``value`` for each group of ``keys``.
-
-    Returns ``keys``, ``n`` (non-null values in the group) and ``median``:
-    the middle value, or for an even count the mean of the two middle values.
-    Null keys form groups of their own.
-    """
-    keys = list(keys)
-    eps = BRACKET_FACTOR / accuracy
-    p_lo, p_hi = max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)
-    base = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-
-    stats = (base.groupBy(*keys)
-             .agg(F.count("_v").alias("_n"),
-                  F.percentile_approx("_v", [p_lo, p_hi], accuracy).alias("_br"))
-             .select(*keys, "_n", F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi")))
-
-    tagged = (_null_safe_join(base, stats, keys)
+def _middle_ranks() -> tuple[Column, Column]:
+    """0-based ranks of the two middle values (equal for an odd count)."""
+    return F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+
+
+def _refine(base: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+    """Narrow each group's bracket with a grid sketch over its candidates."""
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    grid = [i / REFINE_GRID for i in range(REFINE_GRID + 1)]
+    summary = (_null_safe_join(base, brackets, keys)
+               .where(F.col("_v") <= F.col("_hi"))
+               .groupBy(*keys, "_n")
+               .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+                    F.count_if(inside).alias("_m"),
+                    F.percentile_approx(F.when(inside, F.col("_v")), grid, REFINE_ACCURACY).alias("_g")))
+    r_lo, r_hi = _middle_ranks()
+    margin = 2.0 / REFINE_ACCURACY
+    m = F.col("_m")
+    idx_lo = F.greatest(F.lit(0), F.floor((F.try_divide(r_lo - F.col("_below"), m) - margin) * REFINE_GRID))
+    idx_hi = F.least(F.lit(REFINE_GRID), F.ceil((F.try_divide(r_hi - F.col("_below"), m) + margin) * REFINE_GRID))
+    return summary.select(*keys, "_n",
+                          F.get(F.col("_g"), idx_lo.cast("int")).alias("_lo"),
+                          F.get(F.col("_g"), idx_hi.cast("int")).alias("_hi"))
+
+
+def _count_to_median(base: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact median from a bracket per group: count below, running count inside."""
+    tagged = (_null_safe_join(base, brackets, keys)
               .where(F.col("_v") <= F.col("_hi"))
               .select(*keys, "_n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_c")))
     # One row per distinct candidate value, plus one "below" row (null _c) per group.
@@ -75,8 +93,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str,
         return (F.col("_c").isNotNull() & (F.col("_cum") - F.col("_cnt") <= rank)
                 & (rank < F.col("_cum")))
 
-    r_lo = F.floor((F.col("_n") - 1) / 2)
-    r_hi = F.floor(F.col("_n") / 2)
+    r_lo, r_hi = _middle_ranks()
     picked = hist.groupBy(*keys).agg(
         F.max("_n").alias("n"),
         F.max(F.when(holds(r_lo), F.col("_c"))).alias("_a"),
@@ -89,6 +106,35 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str,
     return picked.select(*keys, F.col("n"), median.cast("double").alias("median"))
 
 
+def exact_median(df: DataFrame, keys: Sequence[str], value: str,
+                 accuracy: int = DEFAULT_ACCURACY,
+                 max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
+    """Exact median of ``value`` for each group of ``keys``.
+
+    Returns ``keys``, ``n`` (non-null values in the group) and ``median``:
+    the middle value, or for an even count the mean of the two middle values.
+    Null keys form groups of their own.  No group brings more than about
+    ``max_window_values`` distinct values to one task (up to groups of about
+    ``max_window_values`` squared values, beyond which the refining step would
+    need repeating).
+    """
+    keys = list(keys)
+    eps = BRACKET_FACTOR / accuracy
+    p_lo, p_hi = max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)
+    base = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+
+    stats = (base.groupBy(*keys)
+             .agg(F.count("_v").alias("_n"),
+                  F.percentile_approx("_v", [p_lo, p_hi], accuracy).alias("_br"))
+             .select(*keys, "_n", F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi")))
+    # Distinct values the first bracket can hold, as a share of the group.
+    share = 2 * eps + 2.0 / accuracy
+    heavy = F.col("_n") > F.lit(int(max_window_values / share))
+    light = _count_to_median(base, stats.where(~heavy), keys)
+    huge = _count_to_median(base, _refine(base, stats.where(heavy), keys), keys)
+    return light.unionByName(huge)
+
+
 def approx_median(df: DataFrame, keys: Sequence[str], value: str,
                   accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Median within a rank error of ``1 / accuracy`` of the group size, from one

@@ -41,6 +41,27 @@ def test_hot_group_with_many_ties_and_split_partitions(spark):
     assert got == {k: (n, float(m)) for k, (n, m) in want.items()}
 
 
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(keys, values), min_size=1, max_size=400))
+def test_refining_round_matches_brute_force(spark, rows):
+    # A tiny window budget sends every group of more than a few values through
+    # the refining sketch.
+    df = spark.createDataFrame(rows, "k string, v double").repartition(3)
+    got = {r.k: (r.n, r.median) for r in exact_median(df, ["k"], "v", 1000, 1).collect()}
+    want = _brute(rows)
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0]
+        assert abs(got[k][1] - want[k][1]) <= 1e-9 * abs(want[k][1])
+
+
+def test_hot_group_takes_the_refining_round(spark):
+    rows = [("hot", float(1000 + (i * 7919) % 4001)) for i in range(30000)] + [("cold", 600.0), ("cold", 601.0)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(6)
+    got = {r.k: (r.n, r.median) for r in exact_median(df, ["k"], "v", accuracy=1000, max_window_values=20).collect()}
+    assert got == {k: (n, float(m)) for k, (n, m) in _brute(rows).items()}
+
+
 def test_order_and_split_do_not_change_the_result(spark):
     rows = [("a", float(v)) for v in range(1000, 3000, 7)] + [("b", 1000.0), ("b", 2000.0)]
     one = spark.createDataFrame(rows, "k string, v double").coalesce(1)
