@@ -1,12 +1,14 @@
-"""Materialising the narrow sales table that the median passes read twice."""
+"""Tables written once in the shared checkpoint folder so that the raw text is
+parsed once per job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from price_trends.config import DEFAULT_RULES, Rules, shared_work_dir
-from price_trends.operators.cleaning import clean_transactions
-from price_trends.operators.eligibility import eligible_sales
+from price_trends.operators.cleaning import clean_expressions, clean_transactions
+from price_trends.operators.eligibility import eligible_sales, price_per_m2
 
 SALE_COLUMNS = ("source_file", "code_departement", "commune", "annee", "type_local", "prix_m2")
 
@@ -28,3 +30,37 @@ def materialized_sales(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     path = shared_work_dir(spark, "eligible-sales")
     sales.write.parquet(path)
     return spark.read.schema(sales.schema).parquet(path)
+
+
+ELIGIBLE = "eligible"
+
+
+def classified_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """Parse every line once and split it into (eligible sales, rejected lines).
+
+    Each line's raw fields, typed values and outcome (its first failed rule,
+    or ``eligible``) are written as one Parquet table partitioned by outcome
+    in the shared checkpoint folder.  The sales side reads only the eligible
+    partition and the trend columns; the rejected side reads the other
+    partitions and the raw fields.  The raw text is thus parsed once even
+    when both the trends and a quarantine are produced.  Without a checkpoint
+    folder both sides stay lazy (and parse the text separately).
+    """
+    from price_trends.operators.eligibility import REJECTED_RAW_COLUMNS, rejection_reason
+
+    typed = [expr.alias(f"_t_{name}") for name, expr in clean_expressions(rules)
+             if name != "source_file"]
+    outcome = F.coalesce(rejection_reason(rules, prefix="_t_"), F.lit(ELIGIBLE))
+    lines = raw.select(*REJECTED_RAW_COLUMNS, *typed).withColumn("outcome", outcome)
+    spark = raw.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        path = shared_work_dir(spark, "classified-lines")
+        lines.write.partitionBy("outcome").parquet(path)
+        lines = spark.read.schema(lines.schema).parquet(path)
+    sales = (lines.where(F.col("outcome") == ELIGIBLE)
+             .select("source_file",
+                     *[F.col(f"_t_{c}").alias(c) for c in SALE_COLUMNS if c not in ("source_file", "prix_m2")],
+                     price_per_m2("_t_").alias("prix_m2")))
+    rejected = (lines.where(F.col("outcome") != ELIGIBLE)
+                .select(*REJECTED_RAW_COLUMNS, F.col("outcome").alias("reason")))
+    return sales, rejected
