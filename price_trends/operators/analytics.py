@@ -163,3 +163,17 @@ def store_duplicate_keys(trends: DataFrame) -> DataFrame:
                  F.avg("prix_median").alias("prix_avg"),
                  F.sum("nb_ventes").cast("long").alias("nb_ventes"))
             .where(F.col("n_docs") >= 2))
+
+
+def store_coverage_gaps(trends: DataFrame) -> DataFrame:
+    """Per named commune, each year between its first and last stored year that
+    has no document: the holes a price curve silently bridges.  Each commune
+    expands to the years of its own span only."""
+    spans = (_named(trends).where(F.col("annee").isNotNull())
+             .groupBy(*PAIR_KEYS)
+             .agg(F.min("annee").alias("_first"), F.max("annee").alias("_last"),
+                  F.collect_set("annee").alias("_years")))
+    years = spans.select(*PAIR_KEYS, "_years",
+                         F.explode(F.sequence("_first", "_last")).alias("annee"))
+    return (years.where(~F.array_contains("_years", F.col("annee")))
+            .select(*PAIR_KEYS, F.col("annee").cast("int").alias("missing_annee")))

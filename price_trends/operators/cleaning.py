@@ -45,12 +45,14 @@ def clean_expressions(rules: Rules = DEFAULT_RULES) -> list[tuple[str, Column]]:
     ]
 
 
-def clean_transactions(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def clean_transactions(raw: DataFrame, rules: Rules = DEFAULT_RULES,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Type and normalise every line without dropping any.
 
     The commune is trimmed and upper-cased, value and built area become doubles
     (decimal comma), the sale date a DATE and its year an INT.  Text that does
-    not parse becomes null.  One projection, so Spark fuses it with the scan and
-    prunes every other raw column.
+    not parse becomes null.  ``keep`` names raw columns to carry along
+    unchanged.  One projection, so Spark fuses it with the scan and prunes
+    every other raw column.
     """
-    return raw.select(*[expr.alias(name) for name, expr in clean_expressions(rules)])
+    return raw.select(*[expr.alias(name) for name, expr in clean_expressions(rules)], *keep)

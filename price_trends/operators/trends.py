@@ -110,3 +110,36 @@ def yearly_trends_by_property_type(eligible: DataFrame) -> DataFrame:
     med = exact_median(sales, keys, "prix_m2")
     return med.select(*keys, round_price("median").alias("prix_median"),
                       F.col("n").cast("long").alias("nb_ventes"))
+
+
+def yearly_trends_by_commune_code(sales: DataFrame) -> DataFrame:
+    """Trends keyed by the official municipality code (department code and
+    commune number) instead of the typed name, so that spelling variants of
+    one municipality (with or without accents, a trailing tab) merge.
+
+    ``commune`` is the key's most frequent normalised spelling among its
+    eligible lines, ties going to the first in code-point order.  Needs the
+    ``code_commune`` column next to the eligible sales.
+    """
+    keys = ["code_dept", "code_commune", "annee"]
+    base = sales.select(F.col("code_departement").alias("code_dept"), "code_commune", "annee",
+                        "commune", "prix_m2")
+    med = exact_median(base, keys, "prix_m2")
+    spellings = (base.groupBy(*keys, "commune").agg(F.count(F.lit(1)).alias("_k"))
+                 .withColumn("_r", F.row_number().over(
+                     Window.partitionBy(*keys).orderBy(F.col("_k").desc(), F.col("commune").asc_nulls_last())))
+                 .where(F.col("_r") == 1)
+                 .select(*[F.col(k).alias(f"_s_{k}") for k in keys], "commune"))
+    named = med.join(spellings, [med[k].eqNullSafe(spellings[f"_s_{k}"]) for k in keys], "inner")
+    return named.select(*keys, "commune", round_price("median").alias("prix_median"),
+                        F.col("n").cast("long").alias("nb_ventes"))
+
+
+def monthly_department_trends(sales: DataFrame) -> DataFrame:
+    """Exact median price per m2 and sales count per department, year and
+    calendar month, to show seasonality inside a year."""
+    base = sales.select(F.col("code_departement").alias("code_dept"), "annee",
+                        F.month("date_mutation").cast("int").alias("mois"), "prix_m2")
+    med = exact_median(base, ["code_dept", "annee", "mois"], "prix_m2")
+    return med.select("code_dept", "annee", "mois", round_price("median").alias("prix_median"),
+                      F.col("n").cast("long").alias("nb_ventes"))

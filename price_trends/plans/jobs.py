@@ -111,6 +111,15 @@ def yearly_trends_by_property_type(spark: SparkSession, tables_dir: str,
     return trends.yearly_trends_by_property_type(_sales(spark, tables_dir, rules))
 
 
+def yearly_trends_by_commune_code(spark: SparkSession, tables_dir: str,
+                                  rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.yearly_trends_by_commune_code(_sales(spark, tables_dir, rules))
+
+
+def monthly_department_trends(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.monthly_department_trends(_sales(spark, tables_dir, rules))
+
+
 def approx_yearly_trends(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return trends.approx_yearly_trends(_eligible(spark, tables_dir, rules))
 
@@ -216,6 +225,10 @@ def store_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.store_duplicate_keys(store(spark, tables_dir))
 
 
+def store_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.store_coverage_gaps(store(spark, tables_dir))
+
+
 def refresh_diff(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return store_changes.refresh_diff(yearly_trends(spark, tables_dir, rules), store(spark, tables_dir))
 

@@ -29,16 +29,20 @@ def _decimal(col: str) -> str:
 _DATE = ("CASE WHEN regexp_full_match(date_mutation, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
          "THEN CAST(try_strptime(date_mutation, '%d/%m/%Y') AS DATE) END")
 
-CLEAN_TRANSACTIONS_SQL = f"""
+def _clean(extra: str = "") -> str:
+    return f"""
 SELECT source_file, code_departement, upper(trim(commune, ' ')) AS commune,
        nature_mutation, type_local,
        {_decimal('valeur_fonciere')} AS valeur_fonciere,
        {_decimal('surface_reelle_bati')} AS surface_bati,
        {_DATE} AS date_mutation,
-       CAST(year({_DATE}) AS INTEGER) AS annee
+       CAST(year({_DATE}) AS INTEGER) AS annee{extra}
 FROM ({SELECTED_LINES_SQL}) l
 """
 
+
+CLEAN_TRANSACTIONS_SQL = _clean()
+
 # Each rule of a clean line, null-safe, in order.
 _RULES = {
     "nature": "coalesce(nature_mutation = 'Vente', false)",
@@ -49,13 +53,19 @@ _RULES = {
     "price_band": "coalesce(valeur_fonciere / surface_bati > 500 AND valeur_fonciere / surface_bati < 20000, false)",
 }
 
-ELIGIBLE_SALES_SQL = f"""
+def _eligible(clean: str) -> str:
+    return f"""
 SELECT *, valeur_fonciere / surface_bati AS prix_m2
-FROM ({CLEAN_TRANSACTIONS_SQL}) c
+FROM ({clean}) c
 WHERE {' AND '.join(_RULES.values())}
 """
 
 
+ELIGIBLE_SALES_SQL = _eligible(CLEAN_TRANSACTIONS_SQL)
+# Eligible sales with the municipality code kept, as the trend jobs read them.
+_SALES_SQL = _eligible(_clean(", code_commune"))
+
+
 def _round2(expr: str) -> str:
     return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)"
 
@@ -69,8 +79,9 @@ FROM (
   SELECT {keys}, prix_m2,
          row_number() OVER (PARTITION BY {keys} ORDER BY prix_m2) - 1 AS r,
          count(*) OVER (PARTITION BY {keys}) AS n
-  FROM (SELECT source_file, code_departement AS code_dept, commune, annee, type_local, prix_m2
-        FROM ({ELIGIBLE_SALES_SQL}) e) s
+  FROM (SELECT source_file, code_departement AS code_dept, code_commune, commune, annee,
+               CAST(month(date_mutation) AS INTEGER) AS mois, type_local, prix_m2
+        FROM ({_SALES_SQL}) e) s
 ) ranked
 GROUP BY {keys}
 """
@@ -80,6 +91,22 @@ YEARLY_TRENDS_SQL = _trends("code_dept, commune, annee")
 YEARLY_TRENDS_PER_FILE_SQL = _trends("source_file, code_dept, commune, annee")
 DEPARTMENT_YEARLY_TRENDS_SQL = _trends("code_dept, annee")
 YEARLY_TRENDS_BY_PROPERTY_TYPE_SQL = _trends("code_dept, commune, annee, type_local")
+MONTHLY_DEPARTMENT_TRENDS_SQL = _trends("code_dept, annee, mois")
+
+YEARLY_TRENDS_BY_COMMUNE_CODE_SQL = f"""
+WITH t AS ({_trends("code_dept, code_commune, annee")}),
+spelling AS (
+  SELECT code_dept, code_commune, annee, commune FROM (
+    SELECT code_departement AS code_dept, code_commune, annee, commune,
+           row_number() OVER (PARTITION BY code_departement, code_commune, annee
+                              ORDER BY count(*) DESC, commune ASC NULLS LAST) AS r
+    FROM ({_SALES_SQL}) e GROUP BY code_departement, code_commune, annee, commune) x
+  WHERE r = 1)
+SELECT t.code_dept, t.code_commune, t.annee, s.commune, t.prix_median, t.nb_ventes
+FROM t JOIN spelling s
+  ON t.code_dept IS NOT DISTINCT FROM s.code_dept AND t.code_commune IS NOT DISTINCT FROM s.code_commune
+ AND t.annee = s.annee
+"""
 
 SOURCE_FILES_SQL = """
 SELECT source_file,
@@ -282,6 +309,17 @@ SELECT code_dept, commune, annee, CAST(count(*) AS BIGINT) AS n_docs,
 FROM tendances GROUP BY code_dept, commune, annee HAVING count(*) >= 2
 """
 
+STORE_COVERAGE_GAPS_SQL = """
+WITH spans AS (
+  SELECT code_dept, commune, min(annee) AS first_year, max(annee) AS last_year FROM tendances
+  WHERE code_dept IS NOT NULL AND commune IS NOT NULL AND annee IS NOT NULL GROUP BY ALL),
+expected AS (
+  SELECT code_dept, commune, CAST(unnest(range(first_year, last_year + 1)) AS INTEGER) AS annee FROM spans)
+SELECT e.code_dept, e.commune, e.annee AS missing_annee FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM tendances t
+                  WHERE t.code_dept = e.code_dept AND t.commune = e.commune AND t.annee = e.annee)
+"""
+
 REFRESH_DIFF_SQL = f"""
 WITH n AS ({YEARLY_TRENDS_SQL}),
 o AS (SELECT code_dept, commune, annee, avg(prix_median) AS old_prix,
@@ -344,6 +382,9 @@ BY_JOB = {
     "yearly_trends_per_file": YEARLY_TRENDS_PER_FILE_SQL,
     "department_yearly_trends": DEPARTMENT_YEARLY_TRENDS_SQL,
     "yearly_trends_by_property_type": YEARLY_TRENDS_BY_PROPERTY_TYPE_SQL,
+    "yearly_trends_by_commune_code": YEARLY_TRENDS_BY_COMMUNE_CODE_SQL,
+    "monthly_department_trends": MONTHLY_DEPARTMENT_TRENDS_SQL,
+    "store_coverage_gaps": STORE_COVERAGE_GAPS_SQL,
     "load_summary": LOAD_SUMMARY_SQL,
     "batch_preview": BATCH_PREVIEW_SQL,
     "keys_spanning_files": KEYS_SPANNING_FILES_SQL,

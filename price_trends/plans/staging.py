@@ -10,7 +10,8 @@ from price_trends.config import DEFAULT_RULES, Rules, shared_work_dir
 from price_trends.operators.cleaning import clean_expressions, clean_transactions
 from price_trends.operators.eligibility import eligible_sales, price_per_m2
 
-SALE_COLUMNS = ("source_file", "code_departement", "commune", "annee", "type_local", "prix_m2")
+SALE_COLUMNS = ("source_file", "code_departement", "code_commune", "commune", "date_mutation", "annee",
+                "type_local", "prix_m2")
 
 
 def materialized_sales(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -23,7 +24,7 @@ def materialized_sales(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     also cuts the lineage: a lost executor never sends recomputation back to
     the raw lines.  Without a checkpoint folder the plan simply stays lazy.
     """
-    sales = eligible_sales(clean_transactions(raw, rules), rules).select(*SALE_COLUMNS)
+    sales = eligible_sales(clean_transactions(raw, rules, keep=("code_commune",)), rules).select(*SALE_COLUMNS)
     spark = sales.sparkSession
     if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
         return sales
@@ -33,6 +34,8 @@ def materialized_sales(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 ELIGIBLE = "eligible"
+# Sale columns taken from the raw line unchanged.
+RAW_SALE_COLUMNS = ("source_file", "code_commune")
 
 
 def classified_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
@@ -51,15 +54,15 @@ def classified_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[Data
     typed = [expr.alias(f"_t_{name}") for name, expr in clean_expressions(rules)
              if name != "source_file"]
     outcome = F.coalesce(rejection_reason(rules, prefix="_t_"), F.lit(ELIGIBLE))
-    lines = raw.select(*REJECTED_RAW_COLUMNS, *typed).withColumn("outcome", outcome)
+    lines = raw.select(*REJECTED_RAW_COLUMNS, "code_commune", *typed).withColumn("outcome", outcome)
     spark = raw.sparkSession
     if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
         path = shared_work_dir(spark, "classified-lines")
         lines.write.partitionBy("outcome").parquet(path)
         lines = spark.read.schema(lines.schema).parquet(path)
     sales = (lines.where(F.col("outcome") == ELIGIBLE)
-             .select("source_file",
-                     *[F.col(f"_t_{c}").alias(c) for c in SALE_COLUMNS if c not in ("source_file", "prix_m2")],
+             .select(*[F.col(c if c in RAW_SALE_COLUMNS else f"_t_{c}").alias(c)
+                       for c in SALE_COLUMNS if c != "prix_m2"],
                      price_per_m2("_t_").alias("prix_m2")))
     rejected = (lines.where(F.col("outcome") != ELIGIBLE)
                 .select(*REJECTED_RAW_COLUMNS, F.col("outcome").alias("reason")))
