@@ -130,9 +130,8 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str,
     # Distinct values the first bracket can hold, as a share of the group.
     share = 2 * eps + 2.0 / accuracy
     heavy = F.col("_n") > F.lit(int(max_window_values / share))
-    light = _count_to_median(base, stats.where(~heavy), keys)
-    huge = _count_to_median(base, _refine(base, stats.where(heavy), keys), keys)
-    return light.unionByName(huge)
+    brackets = stats.where(~heavy).unionByName(_refine(base, stats.where(heavy), keys))
+    return _count_to_median(base, brackets, keys)
 
 
 def approx_median(df: DataFrame, keys: Sequence[str], value: str,
