@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 class Rules:
     """Eligibility rules of a sale.  Every numeric bound is strict.
 
-    The defaults are the thresholds the original loader applies: a plain
+    The defaults are the thresholds of the trend store: a plain
     ``Vente`` of a house or a flat, more than 15 m2 built, sold above 20,000
     euros, with a parseable date and a price per m2 strictly between 500 and
     20,000 euros.

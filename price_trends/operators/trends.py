@@ -21,7 +21,7 @@ def yearly_trends(eligible: DataFrame, per_file: bool = False) -> DataFrame:
     """One row per (code_dept, commune, annee): the exact median of the group's
     price per m2, rounded half up to 2 decimals once, and the count of its
     eligible lines.  Files are pooled unless ``per_file``, which adds
-    ``source_file`` as the first key (the original loader's per-file batches).
+    ``source_file`` as the first key (a store loaded file by file).
     Null keys form groups of their own."""
     keys = (["source_file"] if per_file else []) + list(TREND_KEYS)
     med = exact_median(_sales(eligible, per_file), keys, "prix_m2")

@@ -149,8 +149,8 @@ def raw_to_top_growth_by_department(spark: SparkSession, tables_dir: str, start:
 def raw_to_top_growth_per_file(spark: SparkSession, tables_dir: str, start: int = START_YEAR,
                                end: int = END_YEAR, k: int = TOP_K,
                                rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The original dashboard's numbers: per-file rows pooled into one store,
-    whose duplicate cells the pivot averages."""
+    """Growth ranking over a store loaded file by file: the per-file rows pooled
+    into one store, whose duplicate cells the pivot averages."""
     per_file = yearly_trends_per_file(spark, tables_dir, rules).drop("source_file")
     return analytics.top_growth_by_department(per_file, start, end, k)
 
