@@ -1,4 +1,4 @@
-"""Exact and approximate medians per group that hold up when one group is huge.
+"""Exact quantiles and medians per group that hold up when one group is huge.
 
 Spark's ``median`` keeps every distinct value of a group in one aggregation
 buffer, so a municipality or department holding a third of all sales would
@@ -40,6 +40,11 @@ REFINE_GRID = 1000
 REFINE_ACCURACY = 100 * REFINE_GRID
 
 
+# Columns every bracket row carries: which quantile, its fraction, the group
+# size, the two ranks around the target position and the upper rank's weight.
+TARGET_COLUMNS = ("_q", "_p", "_n", "_r1", "_r2", "_w")
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` where null matches null; right's key columns are dropped."""
     renamed = right.select(
@@ -53,39 +58,36 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
-def _middle_ranks() -> tuple[Column, Column]:
-    """0-based ranks of the two middle values (equal for an odd count)."""
-    return F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
-
-
 def _refine(base: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
-    """Narrow each group's bracket with a grid sketch over its candidates."""
+    """Narrow each bracket with a grid sketch over its candidates."""
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     grid = [i / REFINE_GRID for i in range(REFINE_GRID + 1)]
     summary = (_null_safe_join(base, brackets, keys)
                .where(F.col("_v") <= F.col("_hi"))
-               .groupBy(*keys, "_n")
+               .groupBy(*keys, *TARGET_COLUMNS)
                .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
                     F.count_if(inside).alias("_m"),
                     F.percentile_approx(F.when(inside, F.col("_v")), grid, REFINE_ACCURACY).alias("_g")))
-    r_lo, r_hi = _middle_ranks()
     margin = 2.0 / REFINE_ACCURACY
     m = F.col("_m")
-    idx_lo = F.greatest(F.lit(0), F.floor((F.try_divide(r_lo - F.col("_below"), m) - margin) * REFINE_GRID))
-    idx_hi = F.least(F.lit(REFINE_GRID), F.ceil((F.try_divide(r_hi - F.col("_below"), m) + margin) * REFINE_GRID))
-    return summary.select(*keys, "_n",
+    idx_lo = F.greatest(F.lit(0), F.floor(
+        (F.try_divide(F.col("_r1") - F.col("_below"), m) - margin) * REFINE_GRID))
+    idx_hi = F.least(F.lit(REFINE_GRID), F.ceil(
+        (F.try_divide(F.col("_r2") - F.col("_below"), m) + margin) * REFINE_GRID))
+    return summary.select(*keys, *TARGET_COLUMNS,
                           F.get(F.col("_g"), idx_lo.cast("int")).alias("_lo"),
                           F.get(F.col("_g"), idx_hi.cast("int")).alias("_hi"))
 
 
-def _count_to_median(base: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact median from a bracket per group: count below, running count inside."""
+def _count_to_value(base: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact quantile from a bracket per (group, quantile): count the values
+    below it, then a running count over the distinct values inside it."""
     tagged = (_null_safe_join(base, brackets, keys)
               .where(F.col("_v") <= F.col("_hi"))
-              .select(*keys, "_n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_c")))
-    # One row per distinct candidate value, plus one "below" row (null _c) per group.
-    hist = tagged.groupBy(*keys, "_n", "_c").agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.partitionBy(*keys).orderBy(F.col("_c").asc_nulls_first()).rowsBetween(
+              .select(*keys, *TARGET_COLUMNS, F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_c")))
+    # One row per distinct candidate value, plus one "below" row (null _c) per bracket.
+    hist = tagged.groupBy(*keys, *TARGET_COLUMNS, "_c").agg(F.count(F.lit(1)).alias("_cnt"))
+    running = Window.partitionBy(*keys, "_q").orderBy(F.col("_c").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     hist = hist.withColumn("_cum", F.sum("_cnt").over(running))
 
@@ -93,17 +95,59 @@ def _count_to_median(base: DataFrame, brackets: DataFrame, keys: list[str]) -> D
         return (F.col("_c").isNotNull() & (F.col("_cum") - F.col("_cnt") <= rank)
                 & (rank < F.col("_cum")))
 
-    r_lo, r_hi = _middle_ranks()
-    picked = hist.groupBy(*keys).agg(
-        F.max("_n").alias("n"),
-        F.max(F.when(holds(r_lo), F.col("_c"))).alias("_a"),
-        F.max(F.when(holds(r_hi), F.col("_c"))).alias("_b"))
-    a, b = F.col("_a"), F.col("_b")
-    median = (F.when(a.isNull() | b.isNull(),
-                     F.raise_error(F.lit("median bracket missed the middle rank")))
-              .when(a == b, a)
-              .otherwise(a * F.lit(0.5) + b * F.lit(0.5)))
-    return picked.select(*keys, F.col("n"), median.cast("double").alias("median"))
+    picked = hist.groupBy(*keys, "_q").agg(
+        F.max("_p").alias("p"), F.max("_n").alias("n"), F.max("_w").alias("_w"),
+        F.max(F.when(holds(F.col("_r1")), F.col("_c"))).alias("_a"),
+        F.max(F.when(holds(F.col("_r2")), F.col("_c"))).alias("_b"))
+    a, b, w = F.col("_a"), F.col("_b"), F.col("_w")
+    value = (F.when(a.isNull() | b.isNull(),
+                    F.raise_error(F.lit("quantile bracket missed its target rank")))
+             .when(a == b, a)
+             .otherwise(a * (F.lit(1.0) - w) + b * w))
+    return picked.select(*keys, "p", F.col("n"), value.cast("double").alias("value"))
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                    accuracy: int = DEFAULT_ACCURACY,
+                    max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
+    """Exact quantiles of ``value`` for each group of ``keys``.
+
+    For a fraction ``p`` the target position is ``p * (n - 1)`` in the sorted
+    values; between two ranks the result is interpolated linearly, as Spark's
+    ``percentile`` does.  Returns ``keys``, ``p``, ``n`` and ``value``, one row
+    per group and fraction.  Null keys form groups of their own.  No bracket
+    brings more than about ``max_window_values`` distinct values to one task.
+    """
+    keys = list(keys)
+    probs = [float(p) for p in probs]
+    eps = BRACKET_FACTOR / accuracy
+    points = [x for p in probs for x in (max(0.0, p - eps), min(1.0, p + eps))]
+    base = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+
+    sketch = (base.groupBy(*keys)
+              .agg(F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+                   F.percentile_approx("_v", points, accuracy).alias("_br")))
+    # In a small group the sketch's rank margin can be under one rank, too
+    # narrow to hold both ranks around an interpolated position; such a group
+    # is bracketed by its minimum and maximum instead (all its values, few).
+    small = F.col("_n") <= F.lit(int(4 / eps))
+    per_quantile = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_q"), F.lit(p).alias("_p"),
+                 F.when(small, F.col("_min")).otherwise(F.col("_br")[2 * i]).alias("_lo"),
+                 F.when(small, F.col("_max")).otherwise(F.col("_br")[2 * i + 1]).alias("_hi"))
+        for i, p in enumerate(probs)]))
+    position = F.col("_p") * (F.col("_n") - 1)
+    brackets = (sketch.select(*keys, "_n", per_quantile.alias("_t"))
+                .select(*keys, "_n", "_t.*")
+                .withColumn("_r1", F.floor(position))
+                .withColumn("_r2", F.ceil(position))
+                .withColumn("_w", position - F.floor(position))
+                .select(*keys, *TARGET_COLUMNS, "_lo", "_hi"))
+    # Distinct values a first bracket can hold, as a share of the group.
+    share = 2 * eps + 2.0 / accuracy
+    heavy = F.col("_n") > F.lit(int(max_window_values / share))
+    brackets = brackets.where(~heavy).unionByName(_refine(base, brackets.where(heavy), keys))
+    return _count_to_value(base, brackets, keys)
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str,
@@ -118,20 +162,8 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str,
     ``max_window_values`` squared values, beyond which the refining step would
     need repeating).
     """
-    keys = list(keys)
-    eps = BRACKET_FACTOR / accuracy
-    p_lo, p_hi = max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)
-    base = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-
-    stats = (base.groupBy(*keys)
-             .agg(F.count("_v").alias("_n"),
-                  F.percentile_approx("_v", [p_lo, p_hi], accuracy).alias("_br"))
-             .select(*keys, "_n", F.col("_br")[0].alias("_lo"), F.col("_br")[1].alias("_hi")))
-    # Distinct values the first bracket can hold, as a share of the group.
-    share = 2 * eps + 2.0 / accuracy
-    heavy = F.col("_n") > F.lit(int(max_window_values / share))
-    brackets = stats.where(~heavy).unionByName(_refine(base, stats.where(heavy), keys))
-    return _count_to_median(base, brackets, keys)
+    q = exact_quantiles(df, keys, value, [0.5], accuracy, max_window_values)
+    return q.select(*keys, "n", F.col("value").alias("median"))
 
 
 def approx_median(df: DataFrame, keys: Sequence[str], value: str,

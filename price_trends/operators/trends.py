@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from price_trends.functions import round_price
-from price_trends.operators.median import approx_median, exact_median
+from price_trends.operators.median import approx_median, exact_median, exact_quantiles
 from price_trends.schema import TREND_COLUMNS, TREND_KEYS
 
 
@@ -143,3 +143,14 @@ def monthly_department_trends(sales: DataFrame) -> DataFrame:
     med = exact_median(base, ["code_dept", "annee", "mois"], "prix_m2")
     return med.select("code_dept", "annee", "mois", round_price("median").alias("prix_median"),
                       F.col("n").cast("long").alias("nb_ventes"))
+
+
+def price_per_m2_deciles(sales: DataFrame) -> DataFrame:
+    """Exact deciles (1 to 9) of the price per m2 per department and year,
+    interpolated between ranks as Spark's ``percentile`` does and rounded half
+    up to 2 decimals, with the group's count of sales: the distribution
+    behind the median."""
+    base = sales.select(F.col("code_departement").alias("code_dept"), "annee", "prix_m2")
+    q = exact_quantiles(base, ["code_dept", "annee"], "prix_m2", [i / 10 for i in range(1, 10)])
+    return q.select("code_dept", "annee", F.round(F.col("p") * 10).cast("int").alias("decile"),
+                    round_price("value").alias("prix_m2"), F.col("n").cast("long").alias("nb_ventes"))

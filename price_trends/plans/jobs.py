@@ -120,6 +120,10 @@ def monthly_department_trends(spark: SparkSession, tables_dir: str, rules: Rules
     return trends.monthly_department_trends(_sales(spark, tables_dir, rules))
 
 
+def price_per_m2_deciles(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.price_per_m2_deciles(_sales(spark, tables_dir, rules))
+
+
 def approx_yearly_trends(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return trends.approx_yearly_trends(_eligible(spark, tables_dir, rules))
 

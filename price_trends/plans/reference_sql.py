@@ -93,6 +93,26 @@ DEPARTMENT_YEARLY_TRENDS_SQL = _trends("code_dept, annee")
 YEARLY_TRENDS_BY_PROPERTY_TYPE_SQL = _trends("code_dept, commune, annee, type_local")
 MONTHLY_DEPARTMENT_TRENDS_SQL = _trends("code_dept, annee, mois")
 
+PRICE_PER_M2_DECILES_SQL = f"""
+WITH s AS (
+  SELECT code_departement AS code_dept, annee, prix_m2,
+         row_number() OVER (PARTITION BY code_departement, annee ORDER BY prix_m2) - 1 AS r,
+         count(*) OVER (PARTITION BY code_departement, annee) AS n
+  FROM ({_SALES_SQL}) e),
+d AS (SELECT CAST(i AS INTEGER) AS decile, CAST(i AS DOUBLE) / 10 AS p FROM range(1, 10) t(i)),
+t AS (
+  SELECT s.code_dept, s.annee, d.decile, max(s.n) AS n, d.p,
+         max(CASE WHEN s.r = floor(d.p * (s.n - 1)) THEN s.prix_m2 END) AS a,
+         max(CASE WHEN s.r = ceil(d.p * (s.n - 1)) THEN s.prix_m2 END) AS b,
+         max(d.p * (s.n - 1) - floor(d.p * (s.n - 1))) AS w
+  FROM s CROSS JOIN d
+  GROUP BY s.code_dept, s.annee, d.decile, d.p)
+SELECT code_dept, annee, decile,
+       {_round2('CASE WHEN a = b THEN a ELSE a * (1 - w) + b * w END')} AS prix_m2,
+       CAST(n AS BIGINT) AS nb_ventes
+FROM t
+"""
+
 YEARLY_TRENDS_BY_COMMUNE_CODE_SQL = f"""
 WITH t AS ({_trends("code_dept, code_commune, annee")}),
 spelling AS (
@@ -384,6 +404,7 @@ BY_JOB = {
     "yearly_trends_by_property_type": YEARLY_TRENDS_BY_PROPERTY_TYPE_SQL,
     "yearly_trends_by_commune_code": YEARLY_TRENDS_BY_COMMUNE_CODE_SQL,
     "monthly_department_trends": MONTHLY_DEPARTMENT_TRENDS_SQL,
+    "price_per_m2_deciles": PRICE_PER_M2_DECILES_SQL,
     "store_coverage_gaps": STORE_COVERAGE_GAPS_SQL,
     "load_summary": LOAD_SUMMARY_SQL,
     "batch_preview": BATCH_PREVIEW_SQL,

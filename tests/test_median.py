@@ -76,3 +76,31 @@ def test_approx_median_rank_error(spark):
     below = sum(1 for _, v in rows if v < m - 0.005)
     above = sum(1 for _, v in rows if v > m + 0.005)
     assert below <= 0.51 * n and above <= 0.51 * n
+
+
+def _brute_quantile(values, p):
+    s = sorted(values)
+    pos = p * (len(s) - 1)
+    lo, hi = int(pos // 1), int(-(-pos // 1))
+    a, b = s[lo], s[hi]
+    return a if a == b else a * (1 - (pos - lo)) + b * (pos - lo)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(keys, values), min_size=1, max_size=300), st.sampled_from([(1000, 1_000_000), (1000, 1)]))
+def test_exact_quantiles_match_brute_force(spark, rows, params):
+    from price_trends.operators.median import exact_quantiles
+
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(4)
+    got = {(r.k, r.p): (r.n, r.value) for r in exact_quantiles(df, ["k"], "v", probs, *params).collect()}
+    groups = {}
+    for k, v in rows:
+        groups.setdefault(k, []).append(v)
+    assert len(got) == len(groups) * len(probs)
+    for k, vs in groups.items():
+        for p in probs:
+            n, value = got[(k, p)]
+            want = _brute_quantile(vs, p)
+            assert n == len(vs)
+            assert abs(value - want) <= 1e-9 * abs(want), (k, p, value, want)
