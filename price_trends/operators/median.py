@@ -85,8 +85,10 @@ def _count_to_value(base: DataFrame, brackets: DataFrame, keys: list[str]) -> Da
     tagged = (_null_safe_join(base, brackets, keys)
               .where(F.col("_v") <= F.col("_hi"))
               .select(*keys, *TARGET_COLUMNS, F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_c")))
-    # One row per distinct candidate value, plus one "below" row (null _c) per bracket.
-    hist = tagged.groupBy(*keys, *TARGET_COLUMNS, "_c").agg(F.count(F.lit(1)).alias("_cnt"))
+    # One row per distinct candidate value, plus one "below" row (null _c) per
+    # bracket; the target columns are constant per bracket and ride along.
+    hist = tagged.groupBy(*keys, "_q", "_c").agg(
+        F.count(F.lit(1)).alias("_cnt"), *[F.max(c).alias(c) for c in TARGET_COLUMNS if c != "_q"])
     running = Window.partitionBy(*keys, "_q").orderBy(F.col("_c").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     hist = hist.withColumn("_cum", F.sum("_cnt").over(running))
@@ -130,12 +132,18 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     # In a small group the sketch's rank margin can be under one rank, too
     # narrow to hold both ranks around an interpolated position; such a group
     # is bracketed by its minimum and maximum instead (all its values, few).
+    # The median needs no such fallback: its two middle ranks lie
+    # symmetrically inside the bracket around 0.5 at every group size.
     small = F.col("_n") <= F.lit(int(4 / eps))
-    per_quantile = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_q"), F.lit(p).alias("_p"),
-                 F.when(small, F.col("_min")).otherwise(F.col("_br")[2 * i]).alias("_lo"),
-                 F.when(small, F.col("_max")).otherwise(F.col("_br")[2 * i + 1]).alias("_hi"))
-        for i, p in enumerate(probs)]))
+
+    def bound(p: float, sketched: Column, extreme: str) -> Column:
+        return sketched if p == 0.5 else F.when(small, F.col(extreme)).otherwise(sketched)
+
+    targets = [F.struct(F.lit(i).alias("_q"), F.lit(p).alias("_p"),
+                        bound(p, F.col("_br")[2 * i], "_min").alias("_lo"),
+                        bound(p, F.col("_br")[2 * i + 1], "_max").alias("_hi"))
+               for i, p in enumerate(probs)]
+    per_quantile = targets[0] if len(targets) == 1 else F.explode(F.array(*targets))
     position = F.col("_p") * (F.col("_n") - 1)
     brackets = (sketch.select(*keys, "_n", per_quantile.alias("_t"))
                 .select(*keys, "_n", "_t.*")
