@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from price_trends.llm import bpe, chat, language, line_quality, mixture, simhash
+from price_trends.llm import binary_codes, bpe, chat, language, line_quality, mixture, simhash, surrogates, vector_tree
 
 QUALITY_THRESHOLD = 0.3
 
@@ -31,6 +31,27 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def surrogate_key() -> str:
+    """The secret that surrogates depend on, from ``SURROGATE_KEY``; set it in production."""
+    return os.environ.get("SURROGATE_KEY", "no secret set")
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with surrogates in place of personal data, and how many."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogate_key(), count="n_replaced")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine similarity of 0.95 or more."""
+    return binary_codes.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), similarity=0.95)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return vector_tree.nearest_vectors(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learnt from the labels of four folds in five."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -145,3 +145,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         "fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                       shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of its near-duplicate group.
+
+    Rows that repeat an id are one document and stay or go together; rows
+    without an id stay.
+    """
+    groups = near_duplicate_groups(docs, id_column, text_column, shingle_words, max_bits)
+    dropped = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
+    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
