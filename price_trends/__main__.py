@@ -72,16 +72,10 @@ def main(argv: list[str] | None = None) -> int:
         from price_trends.plans.etl import run_upsert_years
         run_upsert_years(spark, args.source, args.store).show()
     elif args.command == "stream":
-        from price_trends.sources.text_folder import selected_files
         from price_trends.streaming.file_loads import stream_refresh
-        files = selected_files(spark, args.source)
-        if not files:
-            print("no selected file to take the header from", file=sys.stderr)
-            return 2
         ledger = args.ledger or f"{args.checkpoint.rstrip('/')}-ledger"
-        query = stream_refresh(spark, args.source, args.store, ledger, args.checkpoint,
-                               list(files[0].header), available_now=args.once)
-        query.awaitTermination()
+        stream_refresh(spark, args.source, args.store, ledger, args.checkpoint,
+                       available_now=args.once).awaitTermination()
     elif args.command == "rank":
         from price_trends.operators.analytics import top_growth_by_department
         from price_trends.sources.tables import read_store

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -72,17 +73,29 @@ def build_session(master: str | None = None, app_name: str = "price-trends",
     return builder.getOrCreate()
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The session's folder for intermediate data, which all executors share: its
+    checkpoint folder, or one below its warehouse where it has none."""
+    return (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
+
+
 def shared_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the cluster's shared checkpoint folder.
+    """A new, unique folder under :func:`shared_root`."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, now, and keep it in the shared checkpoint folder.
 
-    The folder comes from the session: ``SparkContext.getCheckpointDir()`` or
-    the ``spark.checkpoint.dir`` setting.  Jobs that need intermediate tables
-    (stream ledgers, staged writes) put them here, never in a machine-local
-    temporary folder.
+    Spark removes the files when the DataFrame is no longer referenced (see
+    ``recommended_conf``).  The passing disk cache keeps the checkpoint's second
+    pass from computing everything again.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir before running this job")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    df.persist(StorageLevel.DISK_ONLY)
+    kept = df.checkpoint()
+    df.unpersist()
+    return kept

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 # A plain decimal number once its comma has become a dot is made of digits, a
 # dot and a sign only.
-DECIMAL_CHARACTERS_PATTERN = r"^[0-9.+-]+$"
+DECIMAL_CHARACTERS_PATTERN = r"^[0-9.+-]+\z"
 # A day-first date with exactly two, two and four digits.
-DAY_FIRST_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DAY_FIRST_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

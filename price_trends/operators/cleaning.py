@@ -14,11 +14,6 @@ from price_trends.functions import (
     sale_year,
 )
 
-CLEAN_COLUMNS = (
-    "source_file", "code_departement", "commune", "nature_mutation", "type_local",
-    "valeur_fonciere", "surface_bati", "date_mutation", "annee",
-)
-
 
 def selected_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines of files a folder read takes (see ``is_selected_path``).

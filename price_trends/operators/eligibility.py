@@ -75,7 +75,8 @@ def filter_funnel(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def rejection_reason(rules: Rules = DEFAULT_RULES, prefix: str = "") -> Column:
     """First failed rule of a clean line, null for an eligible one.  A line that
     passes the first five rules but not the band is 'price_low' (<= low) or
-    'price_high' (>= high)."""
+    'price_high' (>= high), or 'price_missing' where other rules let a line
+    without a price per m2 pass."""
     checks = rule_checks(rules, prefix)
     name, cond = checks[0]
     reason = F.when(~cond, F.lit(name))
@@ -84,7 +85,8 @@ def rejection_reason(rules: Rules = DEFAULT_RULES, prefix: str = "") -> Column:
     prix = price_per_m2(prefix)
     return (reason
             .when(prix <= F.lit(rules.price_low), F.lit("price_low"))
-            .when(prix >= F.lit(rules.price_high), F.lit("price_high")))
+            .when(prix >= F.lit(rules.price_high), F.lit("price_high"))
+            .when(prix.isNull(), F.lit("price_missing")))
 
 
 REJECTED_RAW_COLUMNS = (

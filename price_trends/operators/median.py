@@ -1,177 +1,105 @@
 """Exact quantiles and medians per group that hold up when one group is huge.
 
 Spark's ``median`` keeps every distinct value of a group in one aggregation
-buffer, so a municipality or department holding a third of all sales would
-land in a single task.  ``exact_median`` brackets the middle instead:
-
-1. **Sketch.**  A mergeable quantile sketch per group (``percentile_approx``,
-   partially aggregated on every partition) gives the exact group size ``n``
-   and two sample values ``lo`` and ``hi`` around the middle ranks.
-2. **Refine (huge groups only).**  For a group too large for step 3, a second
-   sketch over the values inside ``[lo, hi]`` alone, read on a grid of
-   quantiles, narrows the bracket around the middle ranks by about a further
-   thousand times.  Groups of ordinary size skip this branch; when no group
-   is that large, the branch processes nothing.
-3. **Count.**  Each value is tagged against its group's bracket: values below
-   ``lo`` are only counted, values above ``hi`` are dropped, values inside are
-   kept.  The map-side combine collapses the "below" rows to one count per
-   group and partition, so the shuffle carries only the bracket's distinct
-   values, and a running count over them finds the exact middle value(s).
-
-The sketches' rank error is bounded by ``1 / accuracy``; each bracket is that
-bound widened by a safety factor.  Should a bracket ever miss the middle, the
-query fails loudly instead of returning a wrong median.
+buffer, so a municipality or department holding a third of all sales would land
+in a single task.  Here every group, large or small, takes the same two steps:
+
+1. **Bins.**  Equal values are counted together, then the counts are summed by
+   group and bin of fixed width.  A running count over a group's bins tells in
+   which of them each wanted rank lies.
+2. **Values.**  Only those bins are looked into: a running count over their
+   distinct values gives the value at each rank.  The rows of a large group are
+   spread over tasks by bin as well as by group.
+
+All wanted ranks of a group are read in one pass over its bins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
-# Half-width of the first bracket in units of the sketch's rank error.
-BRACKET_FACTOR = 5
-# Most distinct values one group may bring to the final running count.
-MAX_WINDOW_VALUES = 1_000_000
-# Quantile grid of the refining sketch, and that sketch's accuracy.
-REFINE_GRID = 1000
-REFINE_ACCURACY = 100 * REFINE_GRID
-
-
-# Columns every bracket row carries: which quantile, its fraction, the group
-# size, the two ranks around the target position and the upper rank's weight.
-TARGET_COLUMNS = ("_q", "_p", "_n", "_r1", "_r2", "_w")
+# Width of a bin; prices per m2 lie between 500 and 20,000 euros.
+BIN_WIDTH = 1.0
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` where null matches null; right's key columns are dropped."""
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null matches null; right's key columns are dropped."""
     renamed = right.select(
         *[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)],
         *[c for c in right.columns if c not in keys])
-    cond = None
-    for i, k in enumerate(keys):
-        part = left[k].eqNullSafe(renamed[f"_rk{i}"])
-        cond = part if cond is None else cond & part
-    joined = left.join(renamed, cond, "inner")
-    return joined.drop(*[f"_rk{i}" for i in range(len(keys))])
-
-
-def _refine(base: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
-    """Narrow each bracket with a grid sketch over its candidates."""
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    grid = [i / REFINE_GRID for i in range(REFINE_GRID + 1)]
-    summary = (_null_safe_join(base, brackets, keys)
-               .where(F.col("_v") <= F.col("_hi"))
-               .groupBy(*keys, *TARGET_COLUMNS)
-               .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-                    F.count_if(inside).alias("_m"),
-                    F.percentile_approx(F.when(inside, F.col("_v")), grid, REFINE_ACCURACY).alias("_g")))
-    margin = 2.0 / REFINE_ACCURACY
-    m = F.col("_m")
-    idx_lo = F.greatest(F.lit(0), F.floor(
-        (F.try_divide(F.col("_r1") - F.col("_below"), m) - margin) * REFINE_GRID))
-    idx_hi = F.least(F.lit(REFINE_GRID), F.ceil(
-        (F.try_divide(F.col("_r2") - F.col("_below"), m) + margin) * REFINE_GRID))
-    return summary.select(*keys, *TARGET_COLUMNS,
-                          F.get(F.col("_g"), idx_lo.cast("int")).alias("_lo"),
-                          F.get(F.col("_g"), idx_hi.cast("int")).alias("_hi"))
-
-
-def _count_to_value(base: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact quantile from a bracket per (group, quantile): count the values
-    below it, then a running count over the distinct values inside it."""
-    tagged = (_null_safe_join(base, brackets, keys)
-              .where(F.col("_v") <= F.col("_hi"))
-              .select(*keys, *TARGET_COLUMNS, F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_c")))
-    # One row per distinct candidate value, plus one "below" row (null _c) per
-    # bracket; the target columns are constant per bracket and ride along.
-    hist = tagged.groupBy(*keys, "_q", "_c").agg(
-        F.count(F.lit(1)).alias("_cnt"), *[F.max(c).alias(c) for c in TARGET_COLUMNS if c != "_q"])
-    running = Window.partitionBy(*keys, "_q").orderBy(F.col("_c").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_cum", F.sum("_cnt").over(running))
-
-    def holds(rank: Column) -> Column:
-        return (F.col("_c").isNotNull() & (F.col("_cum") - F.col("_cnt") <= rank)
-                & (rank < F.col("_cum")))
-
-    picked = hist.groupBy(*keys, "_q").agg(
-        F.max("_p").alias("p"), F.max("_n").alias("n"), F.max("_w").alias("_w"),
-        F.max(F.when(holds(F.col("_r1")), F.col("_c"))).alias("_a"),
-        F.max(F.when(holds(F.col("_r2")), F.col("_c"))).alias("_b"))
-    a, b, w = F.col("_a"), F.col("_b"), F.col("_w")
-    value = (F.when(a.isNull() | b.isNull(),
-                    F.raise_error(F.lit("quantile bracket missed its target rank")))
-             .when(a == b, a)
-             .otherwise(a * (F.lit(1.0) - w) + b * w))
-    return picked.select(*keys, "p", F.col("n"), value.cast("double").alias("value"))
+    condition = [left[k].eqNullSafe(renamed[f"_rk{i}"]) for i, k in enumerate(keys)]
+    return left.join(renamed, condition, how).drop(*[f"_rk{i}" for i in range(len(keys))])
+
+
+def values_at_ranks(df: DataFrame, keys: Sequence[str], value: str,
+                    ranks: Sequence[Callable[[Column], Column]], bin_width: float = BIN_WIDTH) -> DataFrame:
+    """The values at some ranks (from 0) of each group's sorted values.
+
+    Each rank is a function of the group's number of values ``n``.  Returns
+    ``keys``, ``n`` and the array ``values``, null where a rank is null or
+    outside the group.  Null values do not count, null keys form groups of
+    their own.
+    """
+    keys = list(keys)
+    counted = (df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_count"))
+               .withColumn("_bin", F.floor(F.col("_v") / F.lit(bin_width))))
+    by_bin = Window.partitionBy(*keys).orderBy("_bin")
+    bins = (counted.groupBy(*keys, "_bin").agg(F.sum("_count").alias("_size"))
+            .withColumn("n", F.sum("_size").over(Window.partitionBy(*keys)))
+            .withColumn("_below", F.sum("_size").over(by_bin) - F.col("_size")))
+    wanted = F.lit(False)
+    for rank in ranks:
+        r = rank(F.col("n"))
+        wanted = wanted | F.coalesce((F.col("_below") <= r) & (r < F.col("_below") + F.col("_size")), F.lit(False))
+    # The first bin stays too, so that a group without any valid rank keeps its row.
+    inside = null_safe_join(counted, bins.where(wanted | (F.col("_below") == 0)), [*keys, "_bin"])
+    by_value = Window.partitionBy(*keys, "_bin").orderBy("_v")
+    placed = (inside.withColumn("_end", F.col("_below") + F.sum("_count").over(by_value))
+              .withColumn("_start", F.col("_end") - F.col("_count")))
+    found = [F.max(F.when((F.col("_start") <= rank(F.col("n"))) & (rank(F.col("n")) < F.col("_end")), F.col("_v")))
+             for rank in ranks]
+    return placed.groupBy(*keys).agg(F.max("n").alias("n"), F.array(*found).alias("values"))
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY,
-                    max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
+                    bin_width: float = BIN_WIDTH) -> DataFrame:
     """Exact quantiles of ``value`` for each group of ``keys``.
 
     For a fraction ``p`` the target position is ``p * (n - 1)`` in the sorted
     values; between two ranks the result is interpolated linearly, as Spark's
     ``percentile`` does.  Returns ``keys``, ``p``, ``n`` and ``value``, one row
-    per group and fraction.  Null keys form groups of their own.  No bracket
-    brings more than about ``max_window_values`` distinct values to one task.
+    per group and fraction.  Null keys form groups of their own.
     """
-    keys = list(keys)
-    probs = [float(p) for p in probs]
-    eps = BRACKET_FACTOR / accuracy
-    points = [x for p in probs for x in (max(0.0, p - eps), min(1.0, p + eps))]
-    base = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-
-    sketch = (base.groupBy(*keys)
-              .agg(F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-                   F.percentile_approx("_v", points, accuracy).alias("_br")))
-    # In a small group the sketch's rank margin can be under one rank, too
-    # narrow to hold both ranks around an interpolated position; such a group
-    # is bracketed by its minimum and maximum instead (all its values, few).
-    # The median needs no such fallback: its two middle ranks lie
-    # symmetrically inside the bracket around 0.5 at every group size.
-    small = F.col("_n") <= F.lit(int(4 / eps))
-
-    def bound(p: float, sketched: Column, extreme: str) -> Column:
-        return sketched if p == 0.5 else F.when(small, F.col(extreme)).otherwise(sketched)
-
-    targets = [F.struct(F.lit(i).alias("_q"), F.lit(p).alias("_p"),
-                        bound(p, F.col("_br")[2 * i], "_min").alias("_lo"),
-                        bound(p, F.col("_br")[2 * i + 1], "_max").alias("_hi"))
-               for i, p in enumerate(probs)]
-    per_quantile = targets[0] if len(targets) == 1 else F.explode(F.array(*targets))
-    position = F.col("_p") * (F.col("_n") - 1)
-    brackets = (sketch.select(*keys, "_n", per_quantile.alias("_t"))
-                .select(*keys, "_n", "_t.*")
-                .withColumn("_r1", F.floor(position))
-                .withColumn("_r2", F.ceil(position))
-                .withColumn("_w", position - F.floor(position))
-                .select(*keys, *TARGET_COLUMNS, "_lo", "_hi"))
-    # Distinct values a first bracket can hold, as a share of the group.
-    share = 2 * eps + 2.0 / accuracy
-    heavy = F.col("_n") > F.lit(int(max_window_values / share))
-    brackets = brackets.where(~heavy).unionByName(_refine(base, brackets.where(heavy), keys))
-    return _count_to_value(base, brackets, keys)
-
-
-def exact_median(df: DataFrame, keys: Sequence[str], value: str,
-                 accuracy: int = DEFAULT_ACCURACY,
-                 max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
+    keys, probs = list(keys), [float(p) for p in probs]
+
+    def position(p: float, n: Column) -> Column:
+        return F.lit(p) * (n - 1)
+
+    ranks = [end for p in probs for end in (lambda n, p=p: F.floor(position(p, n)), lambda n, p=p: F.ceil(position(p, n)))]
+    found = values_at_ranks(df, keys, value, ranks, bin_width)
+    rows = []
+    for i, p in enumerate(probs):
+        low, high = F.col("values")[2 * i], F.col("values")[2 * i + 1]
+        weight = position(p, F.col("n")) - F.floor(position(p, F.col("n")))
+        between = F.when(low == high, low).otherwise(low * (F.lit(1.0) - weight) + high * weight)
+        rows.append(F.struct(F.lit(p).alias("p"), between.cast("double").alias("value")))
+    return found.select(*keys, "n", F.explode(F.array(*rows)).alias("_q")).select(*keys, "_q.p", "n", "_q.value")
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, bin_width: float = BIN_WIDTH) -> DataFrame:
     """Exact median of ``value`` for each group of ``keys``.
 
-    Returns ``keys``, ``n`` (non-null values in the group) and ``median``:
-    the middle value, or for an even count the mean of the two middle values.
-    Null keys form groups of their own.  No group brings more than about
-    ``max_window_values`` distinct values to one task (up to groups of about
-    ``max_window_values`` squared values, beyond which the refining step would
-    need repeating).
+    Returns ``keys``, ``n`` (non-null values in the group) and ``median``: the
+    middle value, or for an even count the mean of the two middle values.  Null
+    keys form groups of their own.
     """
-    q = exact_quantiles(df, keys, value, [0.5], accuracy, max_window_values)
-    return q.select(*keys, "n", F.col("value").alias("median"))
+    found = exact_quantiles(df, keys, value, [0.5], bin_width)
+    return found.select(*keys, "n", F.col("value").alias("median"))
 
 
 def approx_median(df: DataFrame, keys: Sequence[str], value: str,

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from price_trends.functions import round_price
-from price_trends.operators.median import approx_median, exact_median, exact_quantiles
+from price_trends.config import END_YEAR, START_YEAR
+from price_trends.functions import pct_change, round_price
+from price_trends.operators.median import approx_median, exact_median, exact_quantiles, null_safe_join, values_at_ranks
 from price_trends.schema import TREND_COLUMNS, TREND_KEYS
 
 
@@ -17,6 +18,11 @@ def _sales(eligible: DataFrame, with_file: bool) -> DataFrame:
     return eligible.select(*cols)
 
 
+def trend_keys(eligible: DataFrame) -> DataFrame:
+    """The keys that the yearly trends have, without computing a median."""
+    return _sales(eligible, False).select(*TREND_KEYS).distinct()
+
+
 def yearly_trends(eligible: DataFrame, per_file: bool = False) -> DataFrame:
     """One row per (code_dept, commune, annee): the exact median of the group's
     price per m2, rounded half up to 2 decimals once, and the count of its
@@ -82,12 +88,10 @@ def keys_spanning_files(eligible: DataFrame) -> DataFrame:
              .groupBy(*TREND_KEYS)
              .agg(F.count_distinct("source_file").alias("n_files"))
              .where(F.col("n_files") >= 2))
-    trends = yearly_trends(eligible)
-    spanning = trends.join(files, [trends[k].eqNullSafe(files[k]) for k in TREND_KEYS], "inner")
-    return spanning.select(
-        *[trends[k] for k in TREND_KEYS],
-        files["n_files"].cast("long").alias("n_files"),
-        trends["nb_ventes"], trends["prix_median"])
+    spanning = eligible.withColumn("code_dept", F.col("code_departement"))
+    spanning = null_safe_join(spanning, files.select(*TREND_KEYS), TREND_KEYS, "left_semi")
+    return null_safe_join(yearly_trends(spanning), files, TREND_KEYS).select(
+        *TREND_KEYS, F.col("n_files").cast("long"), "nb_ventes", "prix_median")
 
 
 def department_yearly_trends(eligible: DataFrame) -> DataFrame:
@@ -145,12 +149,43 @@ def monthly_department_trends(sales: DataFrame) -> DataFrame:
                       F.col("n").cast("long").alias("nb_ventes"))
 
 
-def price_per_m2_deciles(sales: DataFrame) -> DataFrame:
-    """Exact deciles (1 to 9) of the price per m2 per department and year,
-    interpolated between ranks as Spark's ``percentile`` does and rounded half
-    up to 2 decimals, with the group's count of sales: the distribution
-    behind the median."""
-    base = sales.select(F.col("code_departement").alias("code_dept"), "annee", "prix_m2")
-    q = exact_quantiles(base, ["code_dept", "annee"], "prix_m2", [i / 10 for i in range(1, 10)])
-    return q.select("code_dept", "annee", F.round(F.col("p") * 10).cast("int").alias("decile"),
+def price_per_m2_deciles(sales: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Exact deciles (1 to 9) of the price per m2 per department and year (and
+    the columns ``by``), interpolated between ranks as Spark's ``percentile`` does
+    and rounded half up to 2 decimals, with the group's count of sales: the
+    distribution behind the median."""
+    keys = ["code_dept", "annee", *by]
+    base = sales.select(F.col("code_departement").alias("code_dept"), "annee", *by, "prix_m2")
+    q = exact_quantiles(base, keys, "prix_m2", [i / 10 for i in range(1, 10)])
+    return q.select(*keys, F.round(F.col("p") * 10).cast("int").alias("decile"),
                     round_price("value").alias("prix_m2"), F.col("n").cast("long").alias("nb_ventes"))
+
+
+def growth_confidence(sales: DataFrame, start: int = START_YEAR, end: int = END_YEAR) -> DataFrame:
+    """Whether a municipality's median price changed by more than chance explains.
+
+    Each year's median has an interval of about 95 %: of ``n`` sorted prices, from
+    the ``j``-th smallest to the ``j``-th largest, with ``j`` the whole part of
+    ``n / 2 - sqrt(n)``; fewer than eight sales give none.  The verdict is ``rise``
+    or ``fall`` only if the two years' intervals do not touch.
+    """
+    keys = ["code_dept", "commune"]
+    base = (_sales(sales, False).where(F.col("annee").isin(start, end)).dropna(subset=keys))
+
+    def edge(n):
+        j = F.floor(n / 2 - F.sqrt(n))
+        return F.when(j >= 1, j)
+
+    found = values_at_ranks(base, [*keys, "annee"], "prix_m2", [
+        lambda n: F.floor((n - 1) / 2), lambda n: F.ceil((n - 1) / 2), lambda n: edge(n) - 1, lambda n: n - edge(n)])
+    v = F.col("values")
+    years = found.select(*keys, "annee", F.struct(F.col("n").alias("n"), round_price(v[0] * 0.5 + v[1] * 0.5).alias("median"),
+                                                  v[2].alias("low"), v[3].alias("high")).alias("year"))
+    both = (years.groupBy(*keys).agg(F.max(F.when(F.col("annee") == start, F.col("year"))).alias("s"),
+                                     F.max(F.when(F.col("annee") == end, F.col("year"))).alias("e"))
+            .where(F.col("s").isNotNull() & F.col("e").isNotNull()))
+    return both.select(
+        *keys, F.col("s.n").cast("long").alias("n_start"), F.col("e.n").cast("long").alias("n_end"),
+        pct_change("s.median", "e.median").alias("evolution"), F.col("s.low").alias("low_start"), F.col("s.high").alias("high_start"),
+        F.col("e.low").alias("low_end"), F.col("e.high").alias("high_end"),
+        F.when(F.col("e.low") > F.col("s.high"), "rise").when(F.col("e.high") < F.col("s.low"), "fall").otherwise("unclear").alias("verdict"))

@@ -3,8 +3,9 @@
 Each job takes ``(spark, tables_dir)`` where ``tables_dir`` holds
 ``mutations.parquet`` (raw lines of a source folder, one row per line with its
 ``source_file``), ``tendances.parquet`` (the trend store's documents) and
-``selections.parquet`` (the dashboard's selections log).  Jobs return lazy
-DataFrames; nothing runs until the caller acts on them.
+``selections.parquet`` (the dashboard's selections log).  Jobs return DataFrames.
+Those that compute medians parse the raw lines once when they are called and keep
+the sales in the shared checkpoint folder; the others run when the caller acts.
 
 Jobs over raw lines only see lines of files a folder read would select.
 """
@@ -14,11 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from price_trends.config import DEFAULT_RULES, END_YEAR, MATRIX_YEARS, START_YEAR, TOP_K, Rules
+from price_trends.config import DEFAULT_RULES, END_YEAR, MATRIX_YEARS, START_YEAR, TOP_K, Rules, shared_work_dir
+from price_trends.functions import normalize_name
 from price_trends.operators import analytics, audits, eligibility, selections, store_changes, trends
+from price_trends.operators import whole_sales as sales
 from price_trends.operators.cleaning import clean_transactions as _clean
 from price_trends.operators.cleaning import selected_lines
 from price_trends.plans.staging import materialized_sales
+from price_trends.sources.store import write_quarantine
 from price_trends.sources.tables import read_lines_table, read_selections, read_store as _read_store
 
 DEFAULT_DEPT = "33"
@@ -76,8 +80,14 @@ def filter_funnel(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_R
     return eligibility.filter_funnel(_clean(lines(spark, tables_dir), rules), rules)
 
 
-def rejected_lines(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return eligibility.rejected_lines(lines(spark, tables_dir), rules)
+def rejected_lines(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES,
+                   quarantine: str | None = None) -> DataFrame:
+    """Write the rejected lines to a quarantine table, by default a new one in the
+    shared work folder, and return it."""
+    rejected = eligibility.rejected_lines(lines(spark, tables_dir), rules)
+    path = quarantine or shared_work_dir(spark, "quarantine")
+    write_quarantine(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path).select(*rejected.columns)
 
 
 def parse_failures(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -124,6 +134,33 @@ def price_per_m2_deciles(spark: SparkSession, tables_dir: str, rules: Rules = DE
     return trends.price_per_m2_deciles(_sales(spark, tables_dir, rules))
 
 
+def price_per_m2_deciles_by_property_type(spark: SparkSession, tables_dir: str,
+                                          rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.price_per_m2_deciles(_sales(spark, tables_dir, rules), ("type_local",))
+
+
+def growth_confidence(spark: SparkSession, tables_dir: str, start: int = START_YEAR, end: int = END_YEAR,
+                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return trends.growth_confidence(_sales(spark, tables_dir, rules), start, end)
+
+
+def sales_by_disposition(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    clean = _clean(lines(spark, tables_dir), rules, keep=sales.STREET)
+    return sales.sales_by_disposition(eligibility.eligible_sales(clean, rules))
+
+
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.apply_corrections(lines(spark, tables_dir))
+
+
+def whole_sales(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return sales.whole_sales(lines(spark, tables_dir), rules)
+
+
+def resold_houses(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return sales.resold_houses(whole_sales(spark, tables_dir, rules))
+
+
 def approx_yearly_trends(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return trends.approx_yearly_trends(_eligible(spark, tables_dir, rules))
 
@@ -133,7 +170,7 @@ def trend_documents(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT
 
 
 def load_summary(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return trends.load_summary(yearly_trends(spark, tables_dir, rules))
+    return trends.load_summary(trends.trend_keys(_eligible(spark, tables_dir, rules)))
 
 
 def batch_preview(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES, n: int = 5) -> DataFrame:
@@ -161,14 +198,15 @@ def raw_to_top_growth_per_file(spark: SparkSession, tables_dir: str, start: int
 
 def raw_to_growth_status(spark: SparkSession, tables_dir: str, start: int = START_YEAR,
                          end: int = END_YEAR, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return analytics.growth_status(yearly_trends(spark, tables_dir, rules), start, end)
+    # Every key has a median; only which keys exist matters here.
+    keys = trends.trend_keys(_eligible(spark, tables_dir, rules)).withColumn("prix_median", F.lit(1.0))
+    return analytics.growth_status(keys, start, end)
 
 
 def raw_to_commune_history(spark: SparkSession, tables_dir: str, dept: str = DEFAULT_DEPT,
                            commune: str = DEFAULT_COMMUNE, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    eligible = _eligible(spark, tables_dir, rules).where(
-        (F.col("code_departement") == dept) & (F.col("commune") == commune))
-    return analytics.commune_history(trends.yearly_trends(eligible), dept, commune)
+    own = lines(spark, tables_dir).where((F.col("code_departement") == dept) & (normalize_name("commune") == commune))
+    return analytics.commune_history(trends.yearly_trends(materialized_sales(own, rules)), dept, commune)
 
 
 # The trend store ----------------------------------------------------------
@@ -237,12 +275,6 @@ def refresh_diff(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RU
     return store_changes.refresh_diff(yearly_trends(spark, tables_dir, rules), store(spark, tables_dir))
 
 
-def upsert_years_preview(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The store a year upsert of the raw lines would leave, computed without
-    writing."""
-    return store_changes.upsert_years(store(spark, tables_dir), yearly_trends(spark, tables_dir, rules))
-
-
 # Dashboard selections -----------------------------------------------------
 
 def answer_selection_history(spark: SparkSession, tables_dir: str) -> DataFrame:

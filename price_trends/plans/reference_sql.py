@@ -20,28 +20,28 @@ WHERE position('/' IN source_file) = 0
 """
 
 
-def _decimal(col: str) -> str:
+def decimal_sql(col: str) -> str:
     dotted = f"replace({col}, ',', '.')"
     return (f"CASE WHEN regexp_full_match({dotted}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
             f"THEN TRY_CAST({dotted} AS DOUBLE) END")
 
 
-_DATE = ("CASE WHEN regexp_full_match(date_mutation, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+DATE_SQL = ("CASE WHEN regexp_full_match(date_mutation, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
          "THEN CAST(try_strptime(date_mutation, '%d/%m/%Y') AS DATE) END")
 
-def _clean(extra: str = "") -> str:
+def clean_sql(extra: str = "") -> str:
     return f"""
 SELECT source_file, code_departement, upper(trim(commune, ' ')) AS commune,
        nature_mutation, type_local,
-       {_decimal('valeur_fonciere')} AS valeur_fonciere,
-       {_decimal('surface_reelle_bati')} AS surface_bati,
-       {_DATE} AS date_mutation,
-       CAST(year({_DATE}) AS INTEGER) AS annee{extra}
+       {decimal_sql('valeur_fonciere')} AS valeur_fonciere,
+       {decimal_sql('surface_reelle_bati')} AS surface_bati,
+       {DATE_SQL} AS date_mutation,
+       CAST(year({DATE_SQL}) AS INTEGER) AS annee{extra}
 FROM ({SELECTED_LINES_SQL}) l
 """
 
 
-CLEAN_TRANSACTIONS_SQL = _clean()
+CLEAN_TRANSACTIONS_SQL = clean_sql()
 
 # Each rule of a clean line, null-safe, in order.
 _RULES = {
@@ -53,7 +53,7 @@ _RULES = {
     "price_band": "coalesce(valeur_fonciere / surface_bati > 500 AND valeur_fonciere / surface_bati < 20000, false)",
 }
 
-def _eligible(clean: str) -> str:
+def eligible_sql(clean: str) -> str:
     return f"""
 SELECT *, valeur_fonciere / surface_bati AS prix_m2
 FROM ({clean}) c
@@ -61,9 +61,9 @@ WHERE {' AND '.join(_RULES.values())}
 """
 
 
-ELIGIBLE_SALES_SQL = _eligible(CLEAN_TRANSACTIONS_SQL)
+ELIGIBLE_SALES_SQL = eligible_sql(CLEAN_TRANSACTIONS_SQL)
 # Eligible sales with the municipality code kept, as the trend jobs read them.
-_SALES_SQL = _eligible(_clean(", code_commune"))
+_SALES_SQL = eligible_sql(clean_sql(", code_commune"))
 
 
 def _round2(expr: str) -> str:
@@ -161,9 +161,9 @@ FROM (
     SELECT source_file, code_departement, nature_mutation, type_local,
            date_mutation AS raw_date, valeur_fonciere AS raw_value, commune AS raw_commune,
            surface_reelle_bati AS raw_surface,
-           {_decimal('valeur_fonciere')} AS valeur_fonciere,
-           {_decimal('surface_reelle_bati')} AS surface_bati,
-           CAST(year({_DATE}) AS INTEGER) AS annee
+           {decimal_sql('valeur_fonciere')} AS valeur_fonciere,
+           {decimal_sql('surface_reelle_bati')} AS surface_bati,
+           CAST(year({DATE_SQL}) AS INTEGER) AS annee
     FROM ({SELECTED_LINES_SQL}) l) t) r
 WHERE reason IS NOT NULL
 """
@@ -172,17 +172,17 @@ PARSE_FAILURES_SQL = f"""
 WITH l AS ({SELECTED_LINES_SQL})
 SELECT source_file, 'valeur_fonciere' AS field,
        CAST(count(*) FILTER (WHERE valeur_fonciere IS NULL) AS BIGINT) AS n_missing,
-       CAST(count(*) FILTER (WHERE valeur_fonciere IS NOT NULL AND ({_decimal('valeur_fonciere')}) IS NULL) AS BIGINT) AS n_unparseable
+       CAST(count(*) FILTER (WHERE valeur_fonciere IS NOT NULL AND ({decimal_sql('valeur_fonciere')}) IS NULL) AS BIGINT) AS n_unparseable
 FROM l GROUP BY source_file
 UNION ALL
 SELECT source_file, 'surface_reelle_bati',
        CAST(count(*) FILTER (WHERE surface_reelle_bati IS NULL) AS BIGINT),
-       CAST(count(*) FILTER (WHERE surface_reelle_bati IS NOT NULL AND ({_decimal('surface_reelle_bati')}) IS NULL) AS BIGINT)
+       CAST(count(*) FILTER (WHERE surface_reelle_bati IS NOT NULL AND ({decimal_sql('surface_reelle_bati')}) IS NULL) AS BIGINT)
 FROM l GROUP BY source_file
 UNION ALL
 SELECT source_file, 'date_mutation',
        CAST(count(*) FILTER (WHERE date_mutation IS NULL) AS BIGINT),
-       CAST(count(*) FILTER (WHERE date_mutation IS NOT NULL AND ({_DATE}) IS NULL) AS BIGINT)
+       CAST(count(*) FILTER (WHERE date_mutation IS NOT NULL AND ({DATE_SQL}) IS NULL) AS BIGINT)
 FROM l GROUP BY source_file
 """
 

@@ -1,65 +1,42 @@
-"""Tables written once in the shared checkpoint folder so that the raw text is
-parsed once per job."""
+"""Intermediate results computed once, so that the raw text is parsed once per job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from price_trends.config import DEFAULT_RULES, Rules, shared_work_dir
+from price_trends.config import DEFAULT_RULES, Rules, cut_lineage
 from price_trends.operators.cleaning import clean_expressions, clean_transactions
-from price_trends.operators.eligibility import eligible_sales, price_per_m2
+from price_trends.operators.eligibility import (
+    REJECTED_RAW_COLUMNS,
+    eligible_sales,
+    price_per_m2,
+    rejection_reason,
+)
 
 SALE_COLUMNS = ("source_file", "code_departement", "code_commune", "commune", "date_mutation", "annee",
                 "type_local", "prix_m2")
-
-
-def materialized_sales(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Eligible sales reduced to the columns trends need, written once as a
-    Parquet table in the cluster's shared checkpoint folder and read back.
-
-    The exact median reads its input twice (sketch pass, then the bracketed
-    pass).  Parsing the raw text is the expensive part, so it is done once and
-    both passes scan this narrow, compressed table instead.  The written table
-    also cuts the lineage: a lost executor never sends recomputation back to
-    the raw lines.  Without a checkpoint folder the plan simply stays lazy.
-    """
-    sales = eligible_sales(clean_transactions(raw, rules, keep=("code_commune",)), rules).select(*SALE_COLUMNS)
-    spark = sales.sparkSession
-    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
-        return sales
-    path = shared_work_dir(spark, "eligible-sales")
-    sales.write.parquet(path)
-    return spark.read.schema(sales.schema).parquet(path)
-
-
 ELIGIBLE = "eligible"
 # Sale columns taken from the raw line unchanged.
 RAW_SALE_COLUMNS = ("source_file", "code_commune")
 
 
-def classified_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """Parse every line once and split it into (eligible sales, rejected lines).
+def materialized_sales(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Eligible sales reduced to the columns trends need, computed once.
 
-    Each line's raw fields, typed values and outcome (its first failed rule,
-    or ``eligible``) are written as one Parquet table partitioned by outcome
-    in the shared checkpoint folder.  The sales side reads only the eligible
-    partition and the trend columns; the rejected side reads the other
-    partitions and the raw fields.  The raw text is thus parsed once even
-    when both the trends and a quarantine are produced.  Without a checkpoint
-    folder both sides stay lazy (and parse the text separately).
+    Exact medians read their input twice; parsing the raw text is the expensive
+    part, so both passes read this narrow checkpoint instead.  It also keeps a
+    lost executor from sending recomputation back to the raw lines.
     """
-    from price_trends.operators.eligibility import REJECTED_RAW_COLUMNS, rejection_reason
+    return cut_lineage(eligible_sales(clean_transactions(raw, rules, keep=("code_commune",)), rules).select(*SALE_COLUMNS))
 
+
+def classified_lines(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """Parse every line once and split it into (eligible sales, rejected lines)."""
     typed = [expr.alias(f"_t_{name}") for name, expr in clean_expressions(rules)
              if name != "source_file"]
     outcome = F.coalesce(rejection_reason(rules, prefix="_t_"), F.lit(ELIGIBLE))
-    lines = raw.select(*REJECTED_RAW_COLUMNS, "code_commune", *typed).withColumn("outcome", outcome)
-    spark = raw.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        path = shared_work_dir(spark, "classified-lines")
-        lines.write.partitionBy("outcome").parquet(path)
-        lines = spark.read.schema(lines.schema).parquet(path)
+    lines = cut_lineage(raw.select(*REJECTED_RAW_COLUMNS, "code_commune", *typed).withColumn("outcome", outcome))
     sales = (lines.where(F.col("outcome") == ELIGIBLE)
              .select(*[F.col(c if c in RAW_SALE_COLUMNS else f"_t_{c}").alias(c)
                        for c in SALE_COLUMNS if c != "prix_m2"],

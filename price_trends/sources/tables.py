@@ -35,12 +35,3 @@ def read_selections(spark: SparkSession, path: str) -> DataFrame:
     """The dashboard's selections log under its declared schema."""
     return spark.read.schema(SELECTIONS_SCHEMA).parquet(path).select(
         *[F.col(f.name) for f in SELECTIONS_SCHEMA.fields])
-
-
-def read_file_batches(spark: SparkSession, path: str) -> DataFrame:
-    """A store of per-file batches (partitioned by year and file) with the file
-    name of each row."""
-    from pyspark.sql import types as T
-
-    schema = T.StructType(TRENDS_SCHEMA.fields + [T.StructField("source_file", T.StringType(), True)])
-    return spark.read.schema(schema).parquet(path).select("source_file", *TREND_COLUMNS)
