@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from price_trends.llm.graph import connected_components, cut_lineage
+from price_trends.config import cut_lineage
+from price_trends.llm.graph import connected_components
 from price_trends.llm.vectors import is_usable, matrix, sample, usual_length
 
 MISSED = 0.0005

@@ -1,29 +1,11 @@
-"""Connected components of a link table, and the lineage cut they need."""
+"""Connected components of a link table."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder.
-
-    The folder is the session's (``spark.checkpoint.dir``); only a session
-    without one gets a folder below its warehouse.  Spark removes the files
-    when the DataFrame is no longer referenced.  The passing disk cache keeps
-    the checkpoint's second pass from computing everything again.
-    """
-    spark = df.sparkSession
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
-                                 or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
-    df.persist(StorageLevel.DISK_ONLY)
-    kept = df.checkpoint()
-    df.unpersist()
-    return kept
+from price_trends.config import cut_lineage
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from price_trends.llm.graph import connected_components, cut_lineage
+from price_trends.config import cut_lineage
+from price_trends.llm.graph import connected_components
 
 BITS = 64
 HASH_SEED = 42

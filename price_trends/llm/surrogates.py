@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from price_trends.llm.graph import cut_lineage
+from price_trends.config import cut_lineage
 
 # Given names by gender and script; common ones that are no everyday words.
 GIVEN_NAMES = {
@@ -52,7 +52,7 @@ PATTERNS = {
     "network": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)",
     "hardware": r"\b(?:[\da-fA-F]{2}[:-]){5}[\da-fA-F]{2}\b|\b(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}\b",
     "secret": r"\b(?:[\da-fA-F]{32,}|AKIA[A-Z\d]{16}|gh[pousr]_\w{30,}|sk-[\w-]{20,}|eyJ[\w-]+\.[\w-]+\.[\w-]+)\b",
-    "assigned": r"(?i:\b(?:token|password|passwd|secret|api[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<value>[^\s\"',;]{6,})",
+    "assigned": r"(?i:\b(?:token|password|passwd|secret|api[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<value>(?=[^\s\"',;]*\d)[^\s\"',;]{6,})",
     "social": r"\b\d{3}-\d{2}-\d{4}\b",
     "card": r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
