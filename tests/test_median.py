@@ -1,34 +1,49 @@
-"""The distributed exact median against a brute-force median."""
+"""The distributed exact quantiles against brute force."""
 
 import statistics
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from price_trends.operators.median import approx_median, exact_median
+from price_trends.operators.median import approx_median, exact_median, exact_quantiles, values_at_ranks
 
+values = st.one_of(st.integers(500, 600).map(float), st.floats(500.0, 20000.0, allow_nan=False))
+keys = st.sampled_from(["a", "b", "c", None])
+PROBS = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
 
-def _brute(rows):
+
+def _groups(rows):
     groups = {}
     for k, v in rows:
         groups.setdefault(k, []).append(v)
-    return {k: (len(vs), statistics.median(vs)) for k, vs in groups.items()}
+    return groups
 
 
-values = st.one_of(st.integers(500, 600).map(float), st.floats(500.0, 20000.0, allow_nan=False))
-keys = st.sampled_from(["a", "b", "c", None])
+def _brute(rows):
+    return {k: (len(vs), float(statistics.median(vs))) for k, vs in _groups(rows).items()}
+
+
+def _brute_quantile(values, p):
+    s = sorted(values)
+    pos = p * (len(s) - 1)
+    lo, hi = int(pos // 1), int(-(-pos // 1))
+    a, b = s[lo], s[hi]
+    return a if a == b else a * (1 - (pos - lo)) + b * (pos - lo)
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(keys, values), min_size=1, max_size=300), st.sampled_from([20, 200, 10000]))
-def test_exact_median_matches_brute_force(spark, rows, accuracy):
-    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
-    got = {r.k: (r.n, r.median) for r in exact_median(df, ["k"], "v", accuracy).collect()}
-    want = _brute(rows)
-    assert got.keys() == want.keys()
-    for k in want:
-        assert got[k][0] == want[k][0]
-        assert abs(got[k][1] - want[k][1]) <= 1e-9 * abs(want[k][1])
+@given(st.lists(st.tuples(keys, values), min_size=1, max_size=300), st.sampled_from([0.01, 1.0, 1e6]))
+def test_exact_quantiles_match_brute_force_at_any_bin_width(spark, rows, bin_width):
+    df = spark.createDataFrame(rows, "k string, v double").repartition(4)
+    got = {(r.k, r.p): (r.n, r.value) for r in exact_quantiles(df, ["k"], "v", PROBS, bin_width).collect()}
+    groups = _groups(rows)
+    assert len(got) == len(groups) * len(PROBS)
+    for k, vs in groups.items():
+        for p in PROBS:
+            n, value = got[(k, p)]
+            want = _brute_quantile(vs, p)
+            assert n == len(vs)
+            assert abs(value - want) <= 1e-9 * abs(want), (k, p, value, want)
 
 
 def test_hot_group_with_many_ties_and_split_partitions(spark):
@@ -36,30 +51,7 @@ def test_hot_group_with_many_ties_and_split_partitions(spark):
     rows = [("hot", float(1000 + (i % 37))) for i in range(20000)]
     rows += [("hot", 5000.0)] * 3000 + [(f"k{i}", float(600 + i)) for i in range(50)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(8)
-    got = {r.k: (r.n, r.median) for r in exact_median(df, ["k"], "v", accuracy=100).collect()}
-    want = _brute(rows)
-    assert got == {k: (n, float(m)) for k, (n, m) in want.items()}
-
-
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(keys, values), min_size=1, max_size=400))
-def test_refining_round_matches_brute_force(spark, rows):
-    # A tiny window budget sends every group of more than a few values through
-    # the refining sketch.
-    df = spark.createDataFrame(rows, "k string, v double").repartition(3)
-    got = {r.k: (r.n, r.median) for r in exact_median(df, ["k"], "v", 1000, 1).collect()}
-    want = _brute(rows)
-    assert got.keys() == want.keys()
-    for k in want:
-        assert got[k][0] == want[k][0]
-        assert abs(got[k][1] - want[k][1]) <= 1e-9 * abs(want[k][1])
-
-
-def test_hot_group_takes_the_refining_round(spark):
-    rows = [("hot", float(1000 + (i * 7919) % 4001)) for i in range(30000)] + [("cold", 600.0), ("cold", 601.0)]
-    df = spark.createDataFrame(rows, "k string, v double").repartition(6)
-    got = {r.k: (r.n, r.median) for r in exact_median(df, ["k"], "v", accuracy=1000, max_window_values=20).collect()}
-    assert got == {k: (n, float(m)) for k, (n, m) in _brute(rows).items()}
+    assert {r.k: (r.n, r.median) for r in exact_median(df, ["k"], "v").collect()} == _brute(rows)
 
 
 def test_order_and_split_do_not_change_the_result(spark):
@@ -69,6 +61,12 @@ def test_order_and_split_do_not_change_the_result(spark):
     assert sorted(exact_median(one, ["k"], "v").collect()) == sorted(exact_median(many, ["k"], "v").collect())
 
 
+def test_ranks_outside_a_group_give_null_and_null_values_do_not_count(spark):
+    df = spark.createDataFrame([("a", 3.0), ("a", 1.0), ("a", None), ("b", None)], "k string, v double")
+    got = values_at_ranks(df, ["k"], "v", [lambda n: n - 1, lambda n: n]).collect()
+    assert [(r.k, r.n, r["values"]) for r in got] == [("a", 2, [3.0, None])]
+
+
 def test_approx_median_rank_error(spark):
     rows = [("a", float(v)) for v in range(10000)]
     n = len(rows)
@@ -76,31 +74,3 @@ def test_approx_median_rank_error(spark):
     below = sum(1 for _, v in rows if v < m - 0.005)
     above = sum(1 for _, v in rows if v > m + 0.005)
     assert below <= 0.51 * n and above <= 0.51 * n
-
-
-def _brute_quantile(values, p):
-    s = sorted(values)
-    pos = p * (len(s) - 1)
-    lo, hi = int(pos // 1), int(-(-pos // 1))
-    a, b = s[lo], s[hi]
-    return a if a == b else a * (1 - (pos - lo)) + b * (pos - lo)
-
-
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(keys, values), min_size=1, max_size=300), st.sampled_from([(1000, 1_000_000), (1000, 1)]))
-def test_exact_quantiles_match_brute_force(spark, rows, params):
-    from price_trends.operators.median import exact_quantiles
-
-    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    df = spark.createDataFrame(rows, "k string, v double").repartition(4)
-    got = {(r.k, r.p): (r.n, r.value) for r in exact_quantiles(df, ["k"], "v", probs, *params).collect()}
-    groups = {}
-    for k, v in rows:
-        groups.setdefault(k, []).append(v)
-    assert len(got) == len(groups) * len(probs)
-    for k, vs in groups.items():
-        for p in probs:
-            n, value = got[(k, p)]
-            want = _brute_quantile(vs, p)
-            assert n == len(vs)
-            assert abs(value - want) <= 1e-9 * abs(want), (k, p, value, want)

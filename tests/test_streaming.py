@@ -1,7 +1,9 @@
 """Streaming loaders over files landing in a watched folder, with restarts."""
 
+import datetime as dt
 import os
 import shutil
+import time
 
 from price_trends.operators.cleaning import clean_transactions
 from price_trends.operators.eligibility import eligible_sales
@@ -11,38 +13,51 @@ from price_trends.sources.text_folder import read_folder
 from price_trends.streaming.file_loads import stream_append_per_file, stream_refresh
 from price_trends.streaming.selection_answers import stream_selection_answers
 
-from textfiles import A_TXT, B_TXT, write_file
+from textfiles import A_TXT, B_TXT, HEADER, reorder, write_file
 
-HEADER = ["id", "Date mutation", "Nature mutation", "Valeur fonciere", "Commune", "Code departement",
-          "Type local", "Surface reelle bati"]
 # Made-up late line: filed in a 2024 file, sold in 2020.
 LATE_TXT = "27|06/06/2020|Vente|90000,00|Évry|01|Maison|30\n"
+MONTH = 30 * 86400
 
 
-def _land(staging, watched, name):
+def _land(staging, watched, name, age=0):
+    """Move a file into the watched folder, as old as a time-preserving copy keeps it."""
     os.makedirs(watched, exist_ok=True)
-    shutil.move(os.path.join(staging, name), os.path.join(watched, name))
+    target = os.path.join(watched, name)
+    os.utime(os.path.join(staging, name), (time.time() - age,) * 2)
+    shutil.move(os.path.join(staging, name), target)
 
 
 def _rows(df):
     return sorted(map(str, df.collect()))
 
 
+def _eligible(spark, folder):
+    return eligible_sales(clean_transactions(read_folder(spark, folder)))
+
+
 def test_stream_refresh_equals_batch_over_all_files_after_restarts(spark, workdir):
     staging, watched = os.path.join(workdir, "staging"), os.path.join(workdir, "in")
     write_file(staging, "b.txt", B_TXT)
-    write_file(staging, "late 2024+x.txt", LATE_TXT)
+    # Columns in another order, bound by name like any other file.
+    header, body = reorder(HEADER, LATE_TXT, [7, 6, 5, 4, 3, 2, 1, 0])
+    write_file(staging, "late 2024+x.txt", body, header)
     write_file(staging, "a.txt", A_TXT)
     write_file(staging, "skip.TXT", A_TXT)
     store, ledger, cp = (os.path.join(workdir, x) for x in ("store", "ledger", "cp"))
-    for names in (["b.txt", "skip.TXT"], ["late 2024+x.txt"], ["a.txt"], []):
+    for names, age in ((["b.txt", "skip.TXT"], 0), (["late 2024+x.txt"], MONTH), (["a.txt"], 2 * MONTH), ([], 0)):
         for n in names:
-            _land(staging, watched, n)
-        stream_refresh(spark, watched, store, ledger, cp, HEADER).awaitTermination()
+            _land(staging, watched, n, age)
+        stream_refresh(spark, watched, store, ledger, cp).awaitTermination()
         assert read_store(spark, store).schema.names == ["code_dept", "commune", "annee", "prix_median", "nb_ventes"]
-    batch = yearly_trends(eligible_sales(clean_transactions(
-        read_folder(spark, watched))))
-    assert _rows(read_store(spark, store)) == _rows(batch)
+    assert _rows(read_store(spark, store)) == _rows(yearly_trends(_eligible(spark, watched)))
+
+
+def test_store_is_readable_before_the_first_eligible_line(spark, workdir):
+    watched, store = os.path.join(workdir, "in"), os.path.join(workdir, "store")
+    write_file(watched, "a.txt", "11|04/04/2020|Echange|100000,00|Évry|01|Maison|50\n")
+    stream_refresh(spark, watched, store, os.path.join(workdir, "ledger"), os.path.join(workdir, "cp")).awaitTermination()
+    assert read_store(spark, store).count() == 0
 
 
 def test_stream_append_per_file_appends_each_file_once(spark, workdir):
@@ -50,11 +65,11 @@ def test_stream_append_per_file_appends_each_file_once(spark, workdir):
     write_file(staging, "a.txt", A_TXT)
     write_file(staging, "b.txt", B_TXT)
     store, cp = os.path.join(workdir, "store"), os.path.join(workdir, "cp")
-    for names in (["a.txt"], ["b.txt"], []):
+    for names, age in ((["b.txt"], 0), (["a.txt"], MONTH), ([], 0)):
         for n in names:
-            _land(staging, watched, n)
-        stream_append_per_file(spark, watched, store, cp, HEADER).awaitTermination()
-    per_file = yearly_trends_per_file(eligible_sales(clean_transactions(read_folder(spark, watched))))
+            _land(staging, watched, n, age)
+        stream_append_per_file(spark, watched, store, cp).awaitTermination()
+    per_file = yearly_trends_per_file(_eligible(spark, watched))
     assert _rows(read_store(spark, store)) == _rows(per_file.drop("source_file"))
 
 
@@ -64,16 +79,16 @@ def test_selection_stream_answers_every_row_once(spark, workdir):
         "code_dept string, commune string, annee int, prix_median double, nb_ventes long")
     source, results, cp = (os.path.join(workdir, x) for x in ("log", "results", "cp"))
     schema = "selection_id long, session_id string, selected_at timestamp, code_dept string, commune string"
-    import datetime as dt
     t0 = dt.datetime(2025, 1, 6, 12)
     chunks = [[(1, "s", t0, "10", "A"), (2, "s", t0, "10", None)],
               [(3, "s", t0 - dt.timedelta(hours=5), "99", "X")]]
     for i, chunk in enumerate(chunks):
-        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(os.path.join(workdir, f"c{i}"))
-        for f in os.listdir(os.path.join(workdir, f"c{i}")):
+        staged = os.path.join(workdir, f"c{i}")
+        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(staged)
+        for f in os.listdir(staged):
             if f.startswith("part-"):
-                os.makedirs(source, exist_ok=True)
-                shutil.move(os.path.join(workdir, f"c{i}", f), os.path.join(source, f"c{i}-{f}"))
+                # The second file is older than the first by a month.
+                _land(staged, source, f, i * MONTH)
         stream_selection_answers(spark, source, trends, results, cp).awaitTermination()
     got = {r.selection_id: (r.status, r.n_history, r.has_trend) for r in spark.read.parquet(results).collect()}
     assert got == {1: ("ok", 2, True), 2: ("ok", None, None), 3: ("missing_year", 0, False)}
