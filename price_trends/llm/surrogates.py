@@ -57,34 +57,44 @@ PATTERNS = {
     "card": r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
              r"|(?<![\w+.-])(?:\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .]?\d{2}){4})(?![\w-])",
-    "name": rf"\b{_CAPITAL}\.?(?: {_CAPITAL})+",
 }
 FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-# Every kind of entity but a name holds a digit, an @ or one of these words.
-HINT = re.compile(rf"[\d@]|(?i:token|passw|secret|api[_-]?key)|{_CAPITAL}\.? {_CAPITAL}")
+# Each of these kinds holds a digit or an @; only lines with one are searched.
+HINT = re.compile(r"[0-9@]")
+NAMES = re.compile(rf"{_CAPITAL}\.?(?: {_CAPITAL})+")
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
 def mentions(text: str | None) -> Iterator[tuple[int, int, str, str]]:
-    """Personal data in a text: start, end, kind and the entity in a form that all
-    its spellings share.  Names give one mention for each part."""
-    if not text or not HINT.search(text):
-        return
-    for found in FINDER.finditer(text):
-        kind, (start, end) = found.lastgroup, found.span()
-        if found["assigned"] is not None:
-            kind, (start, end) = "secret", found.span("value")
-        if kind == "name":
-            yield from _name_parts(found[0], start)
-            continue
-        plain = text[start:end]
-        if kind in ("card", "phone", "social"):
-            plain = re.sub(r"[^\d+]", "", plain)
-        elif kind in ("mail", "hardware"):
-            plain = plain.lower()
-        elif kind == "bank":
-            plain = plain.replace(" ", "")
-        yield start, end, kind, plain
+    """Personal data in a text, in order: start, end, kind and the entity in a form
+    that all its spellings share.  Names give one mention for each part."""
+    text, found = text or "", []
+    hint = HINT.search(text)
+    while hint:
+        line_end = text.find("\n", hint.start()) % (len(text) + 1)
+        found += map(_entity, FINDER.finditer(text, text.rfind("\n", 0, hint.start()) + 1, line_end))
+        hint = HINT.search(text, line_end)
+    for words in NAMES.finditer(text):
+        found += _name_parts(words[0], words.start())
+    last = 0
+    for mention in sorted(found):
+        if mention[0] >= last:
+            yield mention
+            last = mention[1]
+
+
+def _entity(found: re.Match) -> tuple[int, int, str, str]:
+    kind, (start, end) = found.lastgroup, found.span()
+    if found["assigned"] is not None:
+        kind, (start, end) = "secret", found.span("value")
+    plain = found.string[start:end]
+    if kind in ("card", "phone", "social"):
+        plain = re.sub(r"[^\d+]", "", plain)
+    elif kind in ("mail", "hardware"):
+        plain = plain.lower()
+    elif kind == "bank":
+        plain = plain.replace(" ", "")
+    return start, end, kind, plain
 
 
 def _name_parts(words: str, start: int) -> Iterator[tuple[int, int, str, str]]:
