@@ -71,7 +71,8 @@ def mentions(text: str | None) -> Iterator[tuple[int, int, str, str]]:
     text, found = text or "", []
     hint = HINT.search(text)
     while hint:
-        line_end = text.find("\n", hint.start()) % (len(text) + 1)
+        line_end = text.find("\n", hint.start())
+        line_end = len(text) if line_end < 0 else line_end
         found += map(_entity, FINDER.finditer(text, text.rfind("\n", 0, hint.start()) + 1, line_end))
         hint = HINT.search(text, line_end)
     for words in NAMES.finditer(text):

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES, BLOCKS_PER_TASK = 8 << 20, 2
 
 
 def _read(path: str, start: int, size: int) -> bytes:
@@ -56,7 +56,9 @@ def document_tokens(spark: SparkSession, folder: str, separator: int, dtype: str
                     [pa.array([path]), pa.array([length // width]), pa.array([at // width]), pa.array([found.tolist()], pa.list_(pa.int64()))],
                     ["path", "tokens", "at", "separators"])
 
-    found = (blocks.repartition(F.col("path"), F.col("at"))
+    # A fixed number of tasks: by size alone, Spark would merge these tiny rows into one.
+    tasks = max(1, blocks.count() // BLOCKS_PER_TASK)
+    found = (blocks.repartition(tasks, "path", "at")
              .mapInArrow(search, "path string, tokens long, at long, separators array<long>"))
     before = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     last = F.try_element_at("separators", F.lit(-1))

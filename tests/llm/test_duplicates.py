@@ -5,7 +5,7 @@ import pytest
 
 from price_trends.llm.binary_codes import near_duplicate_vectors
 from price_trends.llm.graph import connected_components
-from price_trends.llm.simhash import covering_masks, fingerprint, fingerprint_links, keep_one_per_group, near_duplicate_groups
+from price_trends.llm.simhash import covering_masks, fingerprint, fingerprint_links, keep_one_per_group, near_duplicate_groups, word_blocks
 from price_trends.llm.vector_tree import nearest_vectors
 
 
@@ -71,9 +71,7 @@ def test_near_duplicate_documents(spark):
 def test_a_fingerprint_does_not_depend_on_blocks(monkeypatch):
     text = ("alpha  beta\ngamma " + "long" * 60 + " delta\tepsilon ").encode() * 30
     whole = fingerprint(text, 3)
-    monkeypatch.setattr("price_trends.llm.simhash.BLOCK_BYTES", 50)
-    from price_trends.llm import simhash
-    monkeypatch.setattr(simhash.word_blocks, "__defaults__", (50,))
+    monkeypatch.setattr(word_blocks, "__defaults__", (50,))
     assert fingerprint(text, 3) == whole != 0
     assert fingerprint(b" ", 3) == fingerprint(None, 3) == 0
 
