@@ -41,7 +41,7 @@ def learn_codes(vectors: np.ndarray, width: int, tables: int, seed: int = 11, ro
     of every table's substring (one column each)."""
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     centre = unit.mean(0)
-    axes = np.linalg.svd(unit - centre, full_matrices=True)[2].T
+    axes = np.linalg.eigh((unit - centre).T @ (unit - centre))[1][:, ::-1]
     projected = (unit - centre) @ axes
     chance, turns = np.random.default_rng(seed), []
     each = max(1, axes.shape[1] // width)
