@@ -12,11 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from price_trends.config import cut_lineage
 from price_trends.operators.median import exact_median, null_safe_join
 
-# Groups from coarse to fine; each holds the fields that its sales share.
+FIELDS = ("code_departement", "commune", "type_local", "size", "type_de_voie", "voie")
+# Groups from coarse to fine; each holds the fields that its sales share.  The
+# first level is the median of all sales.
 LEVELS = (
     (),
     ("code_departement",),
@@ -26,9 +29,12 @@ LEVELS = (
     ("code_departement", "commune", "type_local", "size"),
     ("code_departement", "commune", "type_de_voie", "voie"),
 )
-FIELDS = ("code_departement", "commune", "type_local", "size", "type_de_voie", "voie")
+MODEL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FIELDS]
+                            + [T.StructField("effect", T.DoubleType()), T.StructField("level", T.IntegerType())])
 # A group of this many sales has half of its difference counted.
 SHRINKAGE = 4.0
+# Bin width of the logarithms of prices, for their medians.
+LOG_BIN = 0.001
 
 
 def _size(surface: str) -> Column:
@@ -36,41 +42,41 @@ def _size(surface: str) -> Column:
     return F.floor(F.log(F.col(surface)) * 5).cast("string")
 
 
+def _explained(sales: DataFrame, effects: DataFrame, keys: tuple[str, ...], total: str) -> DataFrame:
+    """Add a level's effect to ``total``; unknown groups add nothing."""
+    if not keys:
+        return sales.withColumn(total, F.col(total) + F.lit(effects.first()["effect"]))
+    return (null_safe_join(sales, effects, keys, "left")
+            .withColumn(total, F.col(total) + F.coalesce("effect", F.lit(0.0))).drop("effect"))
+
+
 def train_valuation(sales: DataFrame, model: str) -> None:
     """Learn from eligible sales with their street and save the model at ``model``.
 
     The model has a row per level and group: the group's fields and what it adds
-    to the logarithm of the price per m2.
+    to the logarithm of the price per m2.  Without sales it is empty.
     """
-    rest = sales.select(*[F.col(c) for c in FIELDS if c != "size"], _size("surface_bati").alias("size"),
-                        F.log("prix_m2").alias("rest"))
-    parts = []
-    for number, keys in enumerate(LEVELS):
-        keyed = rest.withColumn("all", F.lit(1))
-        groups = exact_median(keyed, [*keys, "all"], "rest", bin_width=0.001)
-        pull = F.lit(1.0) if not keys else F.col("n") / (F.col("n") + SHRINKAGE)
+    known = cut_lineage(sales.select(*[F.col(c) for c in FIELDS if c != "size"], _size("surface_bati").alias("size"),
+                                     F.log("prix_m2").alias("price"), F.lit(0.0).alias("total")))
+    parts = known.sparkSession.createDataFrame([], MODEL_SCHEMA)
+    for number, keys in enumerate(LEVELS if not known.isEmpty() else ()):
+        left = known.withColumn("left", F.col("price") - F.col("total")).withColumn("every", F.lit(1))
+        groups = exact_median(left, [*keys, "every"], "left", LOG_BIN)
+        pull = F.col("n") / (F.col("n") + SHRINKAGE) if keys else F.lit(1.0)
         effects = cut_lineage(groups.select(*keys, (F.col("median") * pull).alias("effect")))
-        parts.append(effects.select(F.lit(number).alias("level"), *[(F.col(c) if c in keys else F.lit(None).cast("string")).alias(c)
-                                                                   for c in FIELDS], "effect"))
-        rest = cut_lineage(_add(rest, effects, keys).select(*FIELDS, (F.col("rest") - F.coalesce("effect", F.lit(0.0))).alias("rest")))
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.unionByName(part)
-    whole.write.mode("overwrite").partitionBy("level").parquet(model)
-
-
-def _add(sales: DataFrame, effects: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return null_safe_join(sales, effects, keys, "left") if keys else sales.crossJoin(F.broadcast(effects.limit(1)))
+        known = cut_lineage(_explained(known, effects, keys, "total"))
+        parts = parts.unionByName(effects.withColumn("level", F.lit(number)), allowMissingColumns=True)
+    parts.write.mode("overwrite").parquet(model)
 
 
 def estimate_values(sales: DataFrame, model: str) -> DataFrame:
-    """Add ``valeur_estimee``, in euros, to each sale; groups that the model does not
-    know add nothing.  A model without training sales gives no estimate: no row."""
-    levels = sales.sparkSession.read.schema(
-        "code_departement string, commune string, type_local string, size string, type_de_voie string, voie string, "
-        "effect double, level int").parquet(model)
+    """Add ``valeur_estimee``, in euros, to each sale.  A model that has learnt from no
+    sale estimates none: the result is then empty."""
+    levels = sales.sparkSession.read.schema(MODEL_SCHEMA).parquet(model)
     valued = sales.withColumn("size", _size("surface_bati")).withColumn("log_price", F.lit(0.0))
-    for number, keys in enumerate(LEVELS):
-        effects = levels.where(F.col("level") == number).select(*keys, "effect")
-        valued = _add(valued, effects, keys).withColumn("log_price", F.col("log_price") + F.coalesce("effect", F.lit(0.0))).drop("effect")
+    if levels.isEmpty():
+        valued = valued.limit(0)
+    else:
+        for number, keys in enumerate(LEVELS):
+            valued = _explained(valued, levels.where(F.col("level") == number).select(*keys, "effect"), keys, "log_price")
     return valued.withColumn("valeur_estimee", F.exp("log_price") * F.col("surface_bati")).drop("size", "log_price")

@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from price_trends.config import DEFAULT_RULES, END_YEAR, MATRIX_YEARS, START_YEAR, TOP_K, Rules, shared_work_dir
+from price_trends.config import DEFAULT_RULES, END_YEAR, MATRIX_YEARS, START_YEAR, TOP_K, Rules, cut_lineage, shared_work_dir
 from price_trends.functions import normalize_name
-from price_trends.operators import analytics, audits, eligibility, selections, store_changes, trends
+from price_trends.operators import analytics, audits, eligibility, selections, store_changes, trends, valuation
 from price_trends.operators import whole_sales as sales
 from price_trends.operators.cleaning import clean_transactions as _clean
 from price_trends.operators.cleaning import selected_lines
@@ -161,6 +161,18 @@ def resold_houses(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_R
     return sales.resold_houses(whole_sales(spark, tables_dir, rules))
 
 
+def estimate_sale_values(spark: SparkSession, tables_dir: str, year: int = END_YEAR, rules: Rules = DEFAULT_RULES,
+                         model: str | None = None) -> DataFrame:
+    """Learn values from the sales before ``year``, save the model (by default in the
+    shared work folder) and estimate every sale of that year."""
+    clean = _clean(lines(spark, tables_dir), rules, keep=("type_de_voie", "voie"))
+    every = cut_lineage(eligibility.eligible_sales(clean, rules))
+    path = model or shared_work_dir(spark, "valuation-model")
+    valuation.train_valuation(every.where(F.col("annee") < year), path)
+    return valuation.estimate_values(every.where(F.col("annee") == year), path).select(
+        F.col("code_departement").alias("code_dept"), "commune", "type_local", "surface_bati", "valeur_fonciere", "valeur_estimee")
+
+
 def approx_yearly_trends(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return trends.approx_yearly_trends(_eligible(spark, tables_dir, rules))
 

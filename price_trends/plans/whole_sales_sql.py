@@ -54,9 +54,11 @@ SELECT *, (prix_revente - prix_achat) / prix_achat * 100 AS evolution FROM pairs
 _ELIGIBLE = eligible_sql(clean_sql())
 
 PRICE_PER_M2_DECILES_BY_PROPERTY_TYPE_SQL = f"""
-SELECT code_departement AS code_dept, annee, type_local, CAST(d AS INTEGER) AS decile,
-       CAST(round(CAST(quantile_cont(prix_m2, d / 10.0) AS DECIMAL(18, 8)), 2) AS DOUBLE) AS prix_m2, count(*) AS nb_ventes
-FROM ({_ELIGIBLE}) e, range(1, 10) t(d) GROUP BY code_departement, annee, type_local, d
+SELECT code_dept, annee, type_local, CAST(d AS INTEGER) AS decile,
+       CAST(round(CAST(q[d] AS DECIMAL(18, 8)), 2) AS DOUBLE) AS prix_m2, nb_ventes
+FROM (SELECT code_departement AS code_dept, annee, type_local, count(*) AS nb_ventes,
+             quantile_cont(prix_m2, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS q
+      FROM ({_ELIGIBLE}) e GROUP BY code_departement, annee, type_local) g, range(1, 10) t(d)
 """
 
 GROWTH_CONFIDENCE_SQL = f"""

@@ -20,7 +20,7 @@ def test_no_python_udfs(spark, sf001):
 
 
 def test_trends_scan_reads_only_needed_columns(spark, sf001):
-    plan = _formatted(jobs.yearly_trends(spark, sf001))
+    plan = _formatted(jobs.approx_yearly_trends(spark, sf001))
     scans = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema")]
     assert scans
     for line in scans:
@@ -41,5 +41,9 @@ def test_ranking_limits_each_department_before_shuffle(spark, sf001):
 
 def test_median_keeps_whole_groups_out_of_one_buffer(spark, sf001):
     plan = _formatted(jobs.yearly_trends(spark, sf001))
-    assert "percentile_approx" in plan
-    assert "median(" not in plan and "percentile(" not in plan
+    assert "median(" not in plan and "percentile" not in plan
+
+
+def test_no_ranks_are_computed_where_only_keys_matter(spark, sf001):
+    for job in (jobs.load_summary, jobs.raw_to_growth_status):
+        assert "Window" not in _formatted(job(spark, sf001))
