@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 WORD_END = "</w>"
 # Distinct words and pairs that a worker remembers before it starts afresh.
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 800_000, 1_000_000
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 500_000, 300_000
 # Entries up to this length are looked for by themselves, longer ones only after their first letters.
 SHORT = 5
 # Characters normalised and split at a time.
@@ -37,6 +37,8 @@ BLOCK_CHARS = 1 << 20
 # Texts within the Latin blocks are split with a short, faster character class.
 LATIN_END = 0x250
 BEYOND_LATIN = re.compile(f"[^\0-{chr(LATIN_END - 1)}]")
+# Rows of the result that are given out together.
+OUTPUT_ROWS = 500
 # Words looked up together.
 BLOCK_WORDS = 200_000
 # Unicode's white space, as a character class holds it.
@@ -268,10 +270,12 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     def scan(batches):
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            encoded = list(encoder.encode(t.as_py() or "" for t in batch.column(place)))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(encoded, pa.binary()), pa.array([encoder.decode(e) for e in encoded], pa.string())],
-                names)
+            # Ids and decoded texts are larger than the texts: give them out in small parts.
+            for start in range(0, batch.num_rows, OUTPUT_ROWS):
+                part = batch.slice(start, OUTPUT_ROWS)
+                encoded = list(encoder.encode(t.as_py() or "" for t in part.column(place)))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(encoded, pa.binary()), pa.array(map(encoder.decode, encoded), pa.string())], names)
 
     schema = kept.withColumn(ids, F.lit(b"")).withColumn(decoded, F.lit("")).schema
     return kept.mapInArrow(scan, schema)
