@@ -17,6 +17,7 @@ All wanted ranks of a group are read in one pass over its bins.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,7 +79,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     keys, probs = list(keys), [float(p) for p in probs]
 
     def position(p: float, n: Column) -> Column:
-        return F.lit(p) * (n - 1)
+        # As a fraction of whole numbers, so that 0.3 of 9 steps is 2.7 and not a little less.
+        share = Fraction(p).limit_denominator(1_000_000)
+        return (n - 1) * F.lit(share.numerator) / F.lit(share.denominator)
 
     ranks = [end for p in probs for end in (lambda n, p=p: F.floor(position(p, n)), lambda n, p=p: F.ceil(position(p, n)))]
     found = values_at_ranks(df, keys, value, ranks, bin_width)
