@@ -69,8 +69,11 @@ def document_tokens(spark: SparkSession, folder: str, separator: int, dtype: str
     rest = final & (F.coalesce(last + 1, F.col("start")) < F.col("tokens"))
     ends = F.when(rest, F.concat("separators", F.array("tokens"))).otherwise(F.col("separators"))
     starts = F.concat(F.array("start"), F.transform("separators", lambda s: s + 1))
-    return (scanned.select("path", "number", "tokens", starts.alias("starts"), rest.alias("rest"), F.size("separators").alias("closed"),
-                           F.posexplode(ends).alias("i", "end"))
+    # Start and end go together, so that no document's row carries all the others of its block.
+    # The last start has no end where the next block continues the document.
+    return (scanned.select("path", "number", F.size("separators").alias("closed"),
+                           F.posexplode(F.arrays_zip(starts.alias("start"), ends.alias("end"))).alias("i", "d"))
+            .where(F.col("d.end").isNotNull())
             .select(F.element_at(F.split("path", "/"), -1).alias("file"), (F.col("number") + F.col("i")).alias("document"),
-                    F.get("starts", F.col("i")).alias("start"), (F.col("end") - F.get("starts", F.col("i"))).alias("n_tokens"),
+                    F.col("d.start").alias("start"), (F.col("d.end") - F.col("d.start")).alias("n_tokens"),
                     (F.col("i") < F.col("closed")).alias("ended")))
