@@ -8,6 +8,7 @@ text, lang, source, n_chars), ``labels`` (doc_id, quality), ``conversations``
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,12 @@ def word_tokenizer() -> str:
 
 
 def surrogate_key() -> str:
-    """The secret that surrogates depend on, from ``SURROGATE_KEY``; set it in production."""
-    return os.environ.get("SURROGATE_KEY", "no secret set")
+    """The secret that surrogates depend on, from ``SURROGATE_KEY``.
+
+    Where it is not set, every call draws a new one: nobody can then trace
+    surrogates back, but they differ from run to run.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
