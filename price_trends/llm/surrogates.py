@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -62,7 +63,7 @@ FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTE
 # Each of these kinds holds a digit or an @; only lines with one are searched.
 HINT = re.compile(r"[0-9@]")
 NAMES = re.compile(rf"{_CAPITAL}\.?(?: {_CAPITAL})+")
-ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
 def mentions(text: str | None) -> Iterator[tuple[int, int, str, str]]:
@@ -134,7 +135,9 @@ class Surrogates:
         """A surrogate for an entity, in the form that all spellings share."""
         if kind.startswith("given"):
             return self.given[entity]
-        numbers = self._stream(kind, entity, attempt, len(entity) + 8)
+        # Short formats can run out of free surrogates: late attempts are longer.
+        more = max(0, attempt - 9)
+        numbers = self._stream(kind, entity, attempt, len(entity) + 8 + more)
         if kind.startswith("surname"):
             _, gender, script = kind.split()
             parts = SYLLABLES[script]
@@ -144,18 +147,19 @@ class Surrogates:
         if kind == "mail":
             local, domain = entity.split("@", 1)
             host = self._stream("domain", domain, 0, 5)
-            return (f"{_alike(local, numbers)}@{''.join(ALPHABETS[1][n % 26] for n in host[:4])}."
+            return (f"{_alike(local + more * 'a', numbers)}@{''.join(ALPHABETS[0][n % 26] for n in host[:4])}."
                     f"{SAFE_DOMAINS[host[4] % len(SAFE_DOMAINS)]}")
-        made = _alike(entity, numbers)
+        made = _alike(entity + more * ("a" if kind == "secret" else "0"), numbers)
         if kind == "phone" and entity[0] == "+":
             return entity[:2] + made[2:]
         if kind == "card":
             made = entity[0] + made[1:]
-            return made[:-1] + str((int(made[-1]) - _luhn(made)) % 10) if _luhn(entity) == 0 else made
+            return made[:-1] + _digit_like(made[-1], int(made[-1]) - _luhn(made)) if _luhn(entity) == 0 else made
         if kind == "bank":
             rest = made[4:]
             number = int("".join(str(int(c, 36)) for c in rest + entity[:2])) * 100
-            return f"{entity[:2]}{98 - number % 97:02d}{rest}"
+            check = 98 - number % 97
+            return f"{entity[:2]}{_digit_like(entity[2], check // 10)}{_digit_like(entity[3], check)}{rest}"
         return made
 
 
@@ -164,10 +168,16 @@ def _luhn(digits: str) -> int:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def _digit_like(digit: str, value: int) -> str:
+    """The last decimal place of ``value`` in the script of ``digit``."""
+    return chr(ord(digit) - unicodedata.decimal(digit) + value % 10)
+
+
 def _alike(entity: str, numbers: list[int]) -> str:
-    """Other letters and digits in the same places; hexadecimal text stays hexadecimal."""
-    ranges = ("0123456789", "abcdef", "ABCDEF") if re.fullmatch(r"[\da-fA-F:-]+", entity) else ALPHABETS
-    return "".join(next((r[n % len(r)] for r in ranges if c in r), ALPHABETS[1][n % 26] if c.isalpha() else c)
+    """Other letters and digits in the same places; hexadecimal text stays
+    hexadecimal, and digits stay in their script."""
+    ranges = ("abcdef", "ABCDEF") if re.fullmatch(r"[\da-fA-F:-]+", entity) else ALPHABETS
+    return "".join(_digit_like(c, n) if c.isdecimal() else next((r[n % len(r)] for r in ranges if c in r), ALPHABETS[0][n % 26] if c.isalpha() else c)
                    for c, n in zip(entity, numbers))
 
 
@@ -175,7 +185,7 @@ def _spelled_like(original: str, kind: str, surrogate: str) -> str:
     """Write a surrogate with the punctuation and letter case of the original."""
     if kind in ("card", "phone", "social", "bank"):
         left = iter(surrogate.lstrip("+"))
-        return "".join(next(left, "") if c.isalnum() else c for c in original)
+        return "".join([next(left, "") if c.isalnum() else c for c in original] + [*left])
     if original.isupper() and len(original) > 1:
         return surrogate.upper()
     return surrogate[0].upper() + surrogate[1:] if kind.startswith(("given", "surname")) and original[0].isupper() else surrogate
