@@ -60,8 +60,11 @@ PATTERNS = {
              r"|(?<![\w+.-])(?:\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .]?\d{2}){4})(?![\w-])",
 }
 FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-# Each of these kinds holds a digit or an @; only lines with one are searched.
-HINT = re.compile(r"[0-9@]")
+# Only lines with a digit or an @ are searched, and lines joined to them by a label
+# and its value, unless a text has a key or hardware address of letters alone.
+HINT = re.compile(r"[\d@]")
+LETTERS_ALONE = re.compile(r"AKIA[A-Z]{16}|gh[pousr]_[^\W\d]{30}|sk-(?:[^\W\d]|-){20}|eyJ(?:[^\W\d]|-)+\.(?:[^\W\d]|-)+\."
+                           r"|:(?:[a-fA-F]{1,4}[:-]){4}|-(?:[a-fA-F]{2}[:-]){4}")
 NAMES = re.compile(rf"{_CAPITAL}\.?(?: {_CAPITAL})+")
 ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
@@ -70,12 +73,8 @@ def mentions(text: str | None) -> Iterator[tuple[int, int, str, str]]:
     """Personal data in a text, in order: start, end, kind and the entity in a form
     that all its spellings share.  Names give one mention for each part."""
     text, found = text or "", []
-    hint = HINT.search(text)
-    while hint:
-        line_end = text.find("\n", hint.start())
-        line_end = len(text) if line_end < 0 else line_end
-        found += map(_entity, FINDER.finditer(text, text.rfind("\n", 0, hint.start()) + 1, line_end))
-        hint = HINT.search(text, line_end)
+    for start, end in _searched_parts(text):
+        found += map(_entity, FINDER.finditer(text, start, end))
     for words in NAMES.finditer(text):
         found += _name_parts(words[0], words.start())
     last = 0
@@ -85,6 +84,33 @@ def mentions(text: str | None) -> Iterator[tuple[int, int, str, str]]:
             last = mention[1]
 
 
+def _searched_parts(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of whole lines outside which there is no personal data but names."""
+    if LETTERS_ALONE.search(text):
+        yield 0, len(text)
+        return
+    hint = HINT.search(text)
+    while hint:
+        start, end = hint.span()
+        while (start := text.rfind("\n", 0, start) + 1) and (gap := _label_gap(text, start)):
+            start = gap[0]
+        while (end := text.find("\n", end)) >= 0 and (gap := _label_gap(text, end)):
+            end = gap[1]
+        end = len(text) if end < 0 else end
+        yield start, end
+        hint = HINT.search(text, end)
+
+
+def _label_gap(text: str, at: int) -> tuple[int, int] | None:
+    """The white space around a place, if a = or : beside it may join a label to its value."""
+    start = end = at
+    while start and text[start - 1].isspace():
+        start -= 1
+    while end < len(text) and text[end].isspace():
+        end += 1
+    return (start, end) if 0 < start and end < len(text) and (text[start - 1] in "=:" or text[end] in "=:") else None
+
+
 def _entity(found: re.Match) -> tuple[int, int, str, str]:
     kind, (start, end) = found.lastgroup, found.span()
     if found["assigned"] is not None:
@@ -149,7 +175,7 @@ class Surrogates:
             host = self._stream("domain", domain, 0, 5)
             return (f"{_alike(local + more * 'a', numbers)}@{''.join(ALPHABETS[0][n % 26] for n in host[:4])}."
                     f"{SAFE_DOMAINS[host[4] % len(SAFE_DOMAINS)]}")
-        made = _alike(entity + more * ("a" if kind == "secret" else "0"), numbers)
+        made = _alike(entity + more * ("a" if kind == "secret" else entity[-1]), numbers)
         if kind == "phone" and entity[0] == "+":
             return entity[:2] + made[2:]
         if kind == "card":
