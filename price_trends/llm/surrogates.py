@@ -66,19 +66,26 @@ HINT = re.compile(r"[\d@]")
 LETTERS_ALONE = re.compile(r"AKIA[A-Z]{16}|gh[pousr]_[^\W\d]{30}|sk-(?:[^\W\d]|-){20}|eyJ(?:[^\W\d]|-)+\.(?:[^\W\d]|-)+\."
                            r"|:(?:[a-fA-F]{1,4}[:-]){4}|-(?:[a-fA-F]{2}[:-]){4}")
 NAMES = re.compile(rf"{_CAPITAL}\.?(?: {_CAPITAL})+")
+CAPITALISED = re.compile(_CAPITAL)
+# A word, and apart from it the 's of a possessive.
+NAME_PART = re.compile(r"(\w(?:[\w'’-]*?\w)?)(['’][sS])?['’-]*(?![\w'’-])")
 ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
 def mentions(text: str | None) -> Iterator[tuple[int, int, str, str]]:
     """Personal data in a text, in order: start, end, kind and the entity in a form
-    that all its spellings share.  Names give one mention for each part."""
+    that all its spellings share.  Names give one mention for each part, also
+    where a part of a name found in the text stands alone."""
     text, found = text or "", []
     for start, end in _searched_parts(text):
         found += map(_entity, FINDER.finditer(text, start, end))
-    for words in NAMES.finditer(text):
-        found += _name_parts(words[0], words.start())
+    names = [parts for words in NAMES.finditer(text) if (parts := list(_name_parts(words[0], words.start())))]
+    if names:
+        found += [part for parts in names for part in parts]
+        found += _parts_alone(text, names)
     last = 0
-    for mention in sorted(found):
+    # Of two that start together the longer counts: a mail address may begin with a name.
+    for mention in sorted(found, key=lambda m: (m[0], -m[1])):
         if mention[0] >= last:
             yield mention
             last = mention[1]
@@ -126,16 +133,59 @@ def _entity(found: re.Match) -> tuple[int, int, str, str]:
 
 
 def _name_parts(words: str, start: int) -> Iterator[tuple[int, int, str, str]]:
-    parts = [(m[0], start + m.start(), start + m.end()) for m in re.finditer(r"[\w'’-]+", words)]
-    for i, (word, *_) in enumerate(parts[:-1]):
-        gender, script = _GENDER.get(word.lower(), (TITLES.get(word), None))
+    parts, gender, found = list(NAME_PART.finditer(words)), None, False
+    for i, part in enumerate(parts):
+        name, known = part[1], _GENDER.get(part[1].lower())
         if not gender:
+            if i == len(parts) - 1 and not found:
+                return
+            gender = known[0] if known else TITLES.get(name)
+            if not known:
+                continue
+        own = "cyrillic" if "а" <= name[-1].lower() <= "я" else "latin"
+        yield start + part.start(1), start + part.end(1), f"given {known[0]} {known[1]}" if known else f"surname {gender} {own}", name.lower()
+        found = True
+        if part[2]:
+            # What follows is owned: 'Anna Keller's House'.
+            gender = None
+
+
+def _parts_alone(text: str, names: list[list[tuple[int, int, str, str]]]) -> Iterator[tuple[int, int, str, str]]:
+    """Capitalised words elsewhere in the text that are part of one of its names.
+
+    Words that follow a surname may be no names ('John Smith Wins'): those that the
+    text also writes in small letters are left out, and so is a next sentence.
+    """
+    kinds, placed, small = {}, {}, None
+    for parts in names:
+        end, surnames = None, 0
+        for start, stop, kind, name in parts:
+            placed[start] = kind, name
+            if end is not None and text[end] == ".":
+                break
+            end = stop
+            if kind.startswith("surname"):
+                surnames += 1
+                if surnames > 1:
+                    small = set(re.findall(r"\w+", text)) if small is None else small
+                    if name in small:
+                        continue
+            kinds.setdefault(name, kind)
+    for word in CAPITALISED.finditer(text):
+        start = word.start()
+        if start and (text[start - 1].isalnum() or text[start - 1] == "_"):
             continue
-        for name, begin, end in parts[i if script else i + 1:]:
-            own = "cyrillic" if "а" <= name[-1].lower() <= "я" else "latin"
-            known = _GENDER.get(name.lower())
-            yield begin, end, f"given {known[0]} {known[1]}" if known else f"surname {gender} {own}", name.lower()
-        return
+        whole = NAME_PART.match(text, start)
+        # 'Smith-led' and 'Smith-Jones' hold the name too.
+        pieces = [(start, whole[1])] if whole and whole[1].lower() in kinds else [(start + m.start(), m[0]) for m in re.finditer(r"\w+", word[0])]
+        for begin, piece in pieces:
+            name = piece.lower()
+            if begin in placed:
+                # One surname can belong to several people: the one named last is meant.
+                if name in kinds:
+                    kinds[name] = placed[begin][0]
+            elif name in kinds and piece[0].isupper():
+                yield begin, begin + len(piece), kinds[name], name
 
 
 class Surrogates:
