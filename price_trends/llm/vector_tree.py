@@ -5,7 +5,8 @@ it descends to.  A query walks the tree best bin first: a priority queue holds
 the branches not yet taken, nearest centre first, and the walk goes on until
 enough leaves are visited.  How many are enough is calibrated: for some queries
 the true neighbours are found by comparing all vectors, and visits widen until
-the share of them in visited leaves reaches the target.
+the share of them in visited leaves reaches the target.  A walk goes on where the
+visited leaves hold too few vectors for a full answer.
 
 Nearness is the largest inner product.  One more component makes all vectors
 equally long, which turns it into the smallest distance that the tree needs.
@@ -60,14 +61,16 @@ class Tree:
             open_ += [(child, rows[nearest == k]) for k, child in enumerate(self.children[node]) if (nearest == k).any()]
         return found
 
-    def visits(self, query: np.ndarray, count: int) -> list[int]:
-        """The first ``count`` leaves of a best-bin-first walk."""
+    def visits(self, query: np.ndarray, count: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``count`` leaves of a best-bin-first walk, and more until they
+        hold ``least`` vectors by the ``sizes`` of the leaves."""
         point = np.append(query, 0.0)
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < count:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < count or held < least):
             _, node = heapq.heappop(queue)
             if not self.children[node]:
                 found.append(self.leaf[node])
+                held += 0 if sizes is None else int(sizes[self.leaf[node]])
                 continue
             distances = ((self.centres[self.children[node]] - point) ** 2).sum(1)
             for distance, child in zip(distances.tolist(), self.children[node]):
@@ -188,11 +191,17 @@ def nearest_vectors(table: DataFrame, is_query: str, key: str = "vec_id", vector
 
     def walk(batches):
         for batch in batches:
-            found = [shared.value.visits(q, visits) for q in matrix(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))], ["key", "vector", "leaves"])
+            found = [shared.value.visits(q, visits, sizes, k + own) for q, own in zip(matrix(batch.column(1)), batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int32()))], ["key", "vector", "leaves"])
 
     indexed = cut_lineage(usable.select("key", "vector").mapInArrow(index, f"key long, vector {kind}, leaf int"))
-    asked = cut_lineage(usable.where("asks").select("key", "vector").mapInArrow(walk, f"key long, vector {kind}, leaves array<int>"))
+    # One number per leaf, at most about MOST_LEAVES of them.
+    sizes = np.zeros(leaves, np.int64)
+    for row in indexed.groupBy("leaf").agg(F.count(F.lit(1)).alias("rows")).collect():
+        sizes[row["leaf"]] = row["rows"]
+    # Rows with the query's own key are no neighbours, so that many more are needed.
+    repeated = indexed.groupBy("key").agg(F.count(F.lit(1)).alias("own")).where("own > 1")
+    asked = cut_lineage(usable.where("asks").join(repeated, "key", "left").select("key", "vector", F.coalesce("own", F.lit(1)).alias("own")).mapInArrow(walk, f"key long, vector {kind}, leaves array<int>"))
     asking = asked.select("key", "vector", F.explode("leaves").alias("leaf"))
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:

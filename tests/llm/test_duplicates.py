@@ -110,6 +110,17 @@ def test_vector_links_match_all_pairs(vectors):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_queries_in_small_leaves_get_full_answers(spark, monkeypatch):
+    monkeypatch.setattr("price_trends.llm.vector_tree.LEAF_ROWS", 60)
+    chance = np.random.default_rng(10)
+    # Crowded directions, and one that only three vectors share.
+    centres = np.repeat(np.arange(8), [120] * 7 + [3])
+    rows = 10 * np.eye(8)[centres] + chance.normal(size=(len(centres), 8)) * 0.01
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, f"vec_id % 50 = 0 OR vec_id = {len(rows) - 3}", k=10).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys([*range(0, len(rows) - 3, 50), len(rows) - 3], 10)
+
+
 def test_nearest_vectors_are_mostly_the_true_ones(vectors, monkeypatch):
     rows, table = vectors
     monkeypatch.setattr("price_trends.llm.vector_tree.LEAF_ROWS", 60)
