@@ -9,7 +9,9 @@ Vectors that share a bucket are compared by their original values.
 The width of a substring follows the number of vectors, so that buckets keep
 their size, and the number of tables follows from the width and the required
 similarity, so that a pair right at the limit is missed with a probability of
-at most ``MISSED``; more alike pairs are missed far more rarely.
+at most ``MISSED``; more alike pairs are missed far more rarely.  Codes see the
+vectors from their mean, from where a pair looks further apart than from the
+origin, so the number of tables also follows from the length of the mean.
 
 Exact copies are collapsed first.  A bucket is compared in blocks, each pair of
 blocks on its own, and reports counts and one connecting link per vector, never
@@ -44,7 +46,7 @@ def learn_codes(vectors: np.ndarray, width: int, tables: int, seed: int = 11, ro
     axes = np.linalg.eigh((unit - centre).T @ (unit - centre))[1][:, ::-1]
     projected = (unit - centre) @ axes
     chance, turns = np.random.default_rng(seed), []
-    each = max(1, axes.shape[1] // width)
+    each = max(1, axes.shape[1] // max(1, width))
     for _ in range(math.ceil(tables / each)):
         turn = np.linalg.qr(chance.normal(size=axes.shape))[0]
         for _ in range(rounds):
@@ -57,16 +59,27 @@ def learn_codes(vectors: np.ndarray, width: int, tables: int, seed: int = 11, ro
 
     def codes(rows: np.ndarray) -> np.ndarray:
         bits = (rows / np.linalg.norm(rows, axis=1, keepdims=True) - centre) @ rotation > 0
-        return (bits.reshape(len(rows), -1, width) * places).sum(2).astype(np.int32)
+        return (bits.reshape(len(rows), tables, width) * places).sum(2).astype(np.int32)
 
     return codes
 
 
-def table_shape(vectors: int, length: int, similarity: float) -> tuple[int, int]:
-    """Bits of a substring and number of tables for so many vectors."""
-    width = min(20, length, max(1, round(math.log2(max(2, vectors / BUCKET_ROWS)))))
-    equal = (1 - math.acos(similarity) / math.pi) ** width
-    return width, math.ceil(math.log(MISSED) / math.log(1 - equal))
+def table_shape(vectors: int, length: int, similarity: float, shared: float = 0.0) -> tuple[int, int]:
+    """Bits of a substring and number of tables for so many vectors, the mean of
+    whose directions has the squared length ``shared``."""
+    if similarity <= shared:
+        # Seen from the mean, a pair at the limit is at a right angle or more, which
+        # no bit tells from chance: one bucket holds all.
+        return 0, 1
+    equal = 1 - math.acos((similarity - shared) / (1 - shared)) / math.pi
+
+    def tables(width: int) -> int:
+        return math.ceil(math.log(MISSED) / math.log(1 - equal ** width))
+
+    # Shorter substrings need fewer tables but fill their buckets.
+    most = min(20, length, max(1, round(math.log2(max(2, vectors / BUCKET_ROWS)))))
+    width = min(range(most, 0, -1), key=lambda w: tables(w) * (BUCKET_ROWS + vectors / 2 ** w))
+    return width, tables(width)
 
 
 def compare_bucket(similarity: float) -> Callable[[pa.Table], pa.Table]:
@@ -121,8 +134,9 @@ def near_duplicate_vectors(table: DataFrame, key: str = "vec_id", vector: str =
     total = distinct.count()
     if not total:
         return _named(alone, key)
-    width, tables = table_shape(total, length, similarity)
     fitted = sample(distinct, "first", "vector", TRAINING_ROWS, total)
+    mean = (fitted / np.linalg.norm(fitted, axis=1, keepdims=True)).mean(0) if len(fitted) else np.zeros(length)
+    width, tables = table_shape(total, length, similarity, float(mean @ mean))
     find = learn_codes(fitted if len(fitted) else np.eye(length), width, tables)
 
     def encode(batches):

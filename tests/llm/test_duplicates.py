@@ -110,6 +110,25 @@ def test_vector_links_match_all_pairs(vectors):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vector_links_of_vectors_with_a_common_direction(spark, monkeypatch):
+    monkeypatch.setattr("price_trends.llm.binary_codes.BUCKET_ROWS", 12)
+    chance = np.random.default_rng(9)
+    rows = chance.normal(size=(3000, 48)) / np.sqrt(48)
+    rows[:, 0] += 1.5
+    # Pairs just above the limit.
+    for i in range(0, 3000, 2):
+        unit, other = rows[i] / np.linalg.norm(rows[i]), chance.normal(size=48)
+        other -= other @ unit * unit
+        rows[i + 1] = 0.951 * unit + np.sqrt(1 - 0.951 ** 2) * other / np.linalg.norm(other)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    counts = (unit @ unit.T >= 0.95).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = sum(r.n_links for r in near_duplicate_vectors(table).collect())
+    assert 0.995 * counts.sum() <= found <= counts.sum()
+    same = spark.createDataFrame([(i, [1.0 + i, 2.0 + 2 * i]) for i in range(5)], "vec_id long, embedding array<double>")
+    assert {r.n_links for r in near_duplicate_vectors(same).collect()} == {4}
+
+
 def test_queries_in_small_leaves_get_full_answers(spark, monkeypatch):
     monkeypatch.setattr("price_trends.llm.vector_tree.LEAF_ROWS", 60)
     chance = np.random.default_rng(10)
