@@ -84,17 +84,20 @@ def subword_buckets(text: str):
 
 
 def _training_rows(docs: DataFrame, text: str, language: str, limit: int) -> DataFrame:
-    """A bounded sample, even by language, as counts of hash buckets."""
+    """A bounded sample of distinct texts, even by language, as counts of hash buckets."""
     labelled = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(text).alias("text"), F.col(language).alias("language"))
     # One row per language: as few as there are languages in the labels.
-    counts = {r["language"]: r["count"] for r in labelled.groupBy("language").count().collect()}
+    # The number of distinct texts only sets the rate of the sample, so an estimate will do.
+    counts = {r["language"]: max(1, r["texts"]) for r in
+              labelled.groupBy("language").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts")).collect()}
     if not counts:
         return None
     share = limit / len(counts)
     rates = F.create_map(*[F.lit(x) for k, n in sorted(counts.items()) for x in (k, min(1.0, share / n))])
     place = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "text"), 11) / float(1 << 53)
-    chosen = labelled.where(place < F.try_element_at(rates, F.col("language")))
+    # Copies of a text are chosen together; one of them is learnt from.
+    chosen = labelled.where(place < F.try_element_at(rates, F.col("language"))).distinct()
 
     def count(batches):
         for batch in batches:
@@ -108,7 +111,7 @@ def _training_rows(docs: DataFrame, text: str, language: str, limit: int) -> Dat
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary()),
                                               batch.column(1)], ["buckets", "shares", "language"])
 
-    return chosen.mapInArrow(count, "buckets binary, shares binary, language string").limit(2 * limit)
+    return chosen.mapInArrow(count, "buckets binary, shares binary, language string")
 
 
 def train(docs: DataFrame, text: str = "text", language: str = "lang", limit: int = TRAINING_ROWS,
