@@ -88,10 +88,11 @@ def keys_spanning_files(eligible: DataFrame) -> DataFrame:
              .groupBy(*TREND_KEYS)
              .agg(F.count_distinct("source_file").alias("n_files"))
              .where(F.col("n_files") >= 2))
-    spanning = eligible.withColumn("code_dept", F.col("code_departement"))
-    spanning = null_safe_join(spanning, files.select(*TREND_KEYS), TREND_KEYS, "left_semi")
-    return null_safe_join(yearly_trends(spanning), files, TREND_KEYS).select(
-        *TREND_KEYS, F.col("n_files").cast("long"), "nb_ventes", "prix_median")
+    # The number of files goes along as a key, as it is the same for all sales of one.
+    spanning = null_safe_join(_sales(eligible, False), files, TREND_KEYS)
+    med = exact_median(spanning, [*TREND_KEYS, "n_files"], "prix_m2")
+    return med.select(*TREND_KEYS, F.col("n_files").cast("long"), F.col("n").cast("long").alias("nb_ventes"),
+                      round_price("median").alias("prix_median"))
 
 
 def department_yearly_trends(eligible: DataFrame) -> DataFrame:

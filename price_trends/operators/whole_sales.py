@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from price_trends.config import DEFAULT_RULES, Rules
@@ -27,13 +27,18 @@ def sales_by_disposition(sales: DataFrame) -> DataFrame:
                                       F.count(F.lit(1)).cast("long").alias("nb_dispositions")))
 
 
+def is_correction() -> Column:
+    """Whether a line stands in a file that corrects others."""
+    return F.coalesce(F.contains("source_file", F.lit(CORRECTION)), F.lit(False))
+
+
 def apply_corrections(lines: DataFrame) -> DataFrame:
     """All lines but those that a correction file publishes anew.
 
     A line of an ordinary file goes if a line of a correction file equals it in
     everything but the file and the sale value; lines of correction files stay.
     """
-    corrects = F.coalesce(F.contains("source_file", F.lit(CORRECTION)), F.lit(False))
+    corrects = is_correction()
     same = [c for c in RAW_COLUMNS if c not in ("source_file", "valeur_fonciere")]
     corrections = lines.where(corrects)
     kept = null_safe_join(lines.where(~corrects), corrections.select(*same).distinct(), same, "left_anti")
@@ -48,15 +53,16 @@ def whole_sales(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     the area of all its houses and flats together; if one of them lacks its area,
     or area, value or price per m2 is out of bounds, the sale is left out.
     """
-    once = lines.where(F.col("nature_mutation") == rules.nature).select(*RAW_COLUMNS[1:]).distinct()
+    date, value = parse_date("date_mutation", rules.date_format), parse_decimal_comma("valeur_fonciere")
+    # Lines that can't be part of a sale go before all columns are shuffled to find repeats.
+    once = (lines.where((F.col("nature_mutation") == rules.nature) & date.isNotNull() & value.isNotNull())
+            .select(*RAW_COLUMNS[1:]).distinct())
     typed = once.select(
-        parse_date("date_mutation", rules.date_format).alias("date_mutation"),
-        parse_decimal_comma("valeur_fonciere").alias("valeur_fonciere"), *HOUSE, "type_local",
+        date.alias("date_mutation"), value.alias("valeur_fonciere"), *HOUSE, "type_local",
         parse_decimal_comma("surface_reelle_bati").alias("surface"))
     house, flat = (F.coalesce(F.col("type_local") == kind, F.lit(False)) for kind in rules.property_types)
     home = house | flat
-    sales = (typed.where(F.col("date_mutation").isNotNull() & F.col("valeur_fonciere").isNotNull())
-             .groupBy("date_mutation", "valeur_fonciere", *HOUSE)
+    sales = (typed.groupBy("date_mutation", "valeur_fonciere", *HOUSE)
              .agg(F.count(F.lit(1)).alias("n_lignes"), F.count_if(house).alias("n_maisons"),
                   F.count_if(flat).alias("n_appartements"), F.sum(F.when(home, F.col("surface"))).alias("surface_bati"),
                   F.count_if(home & F.col("surface").isNull()).alias("unmeasured")))

@@ -2,8 +2,9 @@
 
 Each job takes ``(spark, tables_dir)`` where ``tables_dir`` holds
 ``mutations.parquet`` (raw lines of a source folder, one row per line with its
-``source_file``), ``tendances.parquet`` (the trend store's documents) and
-``selections.parquet`` (the dashboard's selections log).  Jobs return DataFrames.
+``source_file``), ``historique.parquet`` (the same for a longer history),
+``tendances.parquet`` (the trend store's documents) and ``selections.parquet``
+(the dashboard's selections log).  Jobs return DataFrames.
 Those that compute medians parse the raw lines once when they are called and keep
 the sales in the shared checkpoint folder; the others run when the caller acts.
 
@@ -17,13 +18,27 @@ from pyspark.sql import functions as F
 
 from price_trends.config import DEFAULT_RULES, END_YEAR, MATRIX_YEARS, START_YEAR, TOP_K, Rules, cut_lineage, shared_work_dir
 from price_trends.functions import normalize_name
-from price_trends.operators import analytics, audits, eligibility, selections, store_changes, trends, valuation
+from price_trends.operators import (
+    analytics,
+    audits,
+    comparables,
+    eligibility,
+    forecast,
+    price_sketches,
+    selections,
+    store_changes,
+    trends,
+    valuation,
+    visits,
+)
+from price_trends.operators import price_breaks as breaks
+from price_trends.operators import price_index as index
 from price_trends.operators import whole_sales as sales
 from price_trends.operators.cleaning import clean_transactions as _clean
 from price_trends.operators.cleaning import selected_lines
 from price_trends.plans.staging import materialized_sales
-from price_trends.sources.store import write_quarantine
-from price_trends.sources.tables import read_lines_table, read_selections, read_store as _read_store
+from price_trends.sources.store import refresh_trends, write_quarantine
+from price_trends.sources.tables import read_lines_table, read_selections, read_versions, read_store as _read_store
 
 DEFAULT_DEPT = "33"
 DEFAULT_COMMUNE = "MONTFÉRAC-LA-SOURCE"
@@ -41,6 +56,10 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selected_lines(all_lines(spark, tables_dir))
 
 
+def history_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selected_lines(read_lines_table(spark, _table(tables_dir, "historique")))
+
+
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_store(spark, _table(tables_dir, "tendances"))
 
@@ -173,6 +192,53 @@ def estimate_sale_values(spark: SparkSession, tables_dir: str, year: int = END_Y
         F.col("code_departement").alias("code_dept"), "commune", "type_local", "surface_bati", "valeur_fonciere", "valeur_estimee")
 
 
+def price_index(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Yearly price level per department, from the houses of the long history sold more than once."""
+    return index.price_index(sales.resold_houses(sales.whole_sales(history_lines(spark, tables_dir), rules)))
+
+
+def price_breaks(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Months of the long history in which a department's price trend turns."""
+    return breaks.price_breaks(materialized_sales(history_lines(spark, tables_dir), rules))
+
+
+def comparable_sales(spark: SparkSession, tables_dir: str, year: int = END_YEAR, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every home sold in ``year`` beside the most similar sales of the two years before."""
+    return comparables.comparable_sales(whole_sales(spark, tables_dir, rules), year)
+
+
+def trend_sketches(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES, table: str | None = None) -> DataFrame:
+    """Summarise each file's prices into a table, by default a new one in the shared
+    work folder, and read the quartiles of all levels from the summaries alone."""
+    path = table or shared_work_dir(spark, "price-sketches")
+    price_sketches.add_file_sketches(_eligible(spark, tables_dir, rules), path)
+    return price_sketches.sketched_quartiles(price_sketches.read_file_sketches(spark, path))
+
+
+def trend_forecast(spark: SparkSession, tables_dir: str, year: int = END_YEAR, rules: Rules = DEFAULT_RULES,
+                   coming: str | None = None) -> DataFrame:
+    """Forecast the medians of ``year`` from the years before it, beside the true ones.
+
+    The forecast of the year after it, from all years up to ``year``, is written to the table
+    ``coming``, by default a new one in the shared work folder.
+    """
+    every = cut_lineage(yearly_trends(spark, tables_dir, rules))
+    forecast.forecast_medians(every, year + 1).write.mode("overwrite").parquet(coming or shared_work_dir(spark, f"forecast-{year + 1}"))
+    truth = every.where(F.col("annee") == year).dropna(subset=["code_dept", "commune"]).select(
+        "code_dept", "commune", F.col("prix_median").alias(f"prix_{year}"))
+    return forecast.forecast_medians(every, year).join(truth, ["code_dept", "commune"], "left")
+
+
+def versioned_store(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES, target: str | None = None) -> DataFrame:
+    """Load a store three times and return all its versions: the documents stored so far,
+    the trends of the ordinary files, and those after the correction files."""
+    path, raw = target or shared_work_dir(spark, "versioned-store"), lines(spark, tables_dir)
+    refresh_trends(store(spark, tables_dir), path)
+    refresh_trends(trends.yearly_trends(materialized_sales(raw.where(~sales.is_correction()), rules)), path)
+    refresh_trends(trends.yearly_trends(materialized_sales(sales.apply_corrections(raw), rules)), path)
+    return read_versions(spark, path)
+
+
 def approx_yearly_trends(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return trends.approx_yearly_trends(_eligible(spark, tables_dir, rules))
 
@@ -303,3 +369,11 @@ def answer_selection_top_growth(spark: SparkSession, tables_dir: str, start: int
                                 end: int = END_YEAR, k: int = TOP_K) -> DataFrame:
     return selections.answer_selection_top_growth(selections_log(spark, tables_dir),
                                                   store(spark, tables_dir), start, end, k)
+
+
+def communes_chosen_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.communes_chosen_together(selections_log(spark, tables_dir))
+
+
+def selection_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.visits(visits.choices_by_visit(selections_log(spark, tables_dir)))

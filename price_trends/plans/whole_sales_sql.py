@@ -51,6 +51,19 @@ pairs AS (SELECT {HOUSE_SQL}, lag(date_mutation) OVER w AS date_achat, lag(price
 SELECT *, (prix_revente - prix_achat) / prix_achat * 100 AS evolution FROM pairs WHERE date_achat IS NOT NULL
 """
 
+COMPARABLE_SALES_SQL = f"""
+WITH homes AS (SELECT * FROM ({WHOLE_SALES_SQL}) w WHERE n_maisons + n_appartements = 1),
+sold AS (SELECT *, row_number() OVER () AS id FROM homes WHERE year(date_mutation) = 2024),
+near AS (SELECT s.id, h.prix_m2, row_number() OVER (PARTITION BY s.id ORDER BY abs(h.surface_bati - s.surface_bati),
+                                                    h.date_mutation DESC, h.prix_m2) AS place
+         FROM sold s JOIN homes h USING (n_maisons, code_departement, code_commune)
+         WHERE s.date_mutation - h.date_mutation BETWEEN 1 AND 730),
+best AS (SELECT id, count(*) AS n_comparables, median(prix_m2) AS prix_m2_comparables FROM near WHERE place <= 5 GROUP BY id)
+SELECT s.* EXCLUDE (id), coalesce(n_comparables, 0) AS n_comparables, prix_m2_comparables,
+       (prix_m2 - prix_m2_comparables) / prix_m2_comparables * 100 AS ecart
+FROM sold s LEFT JOIN best USING (id)
+"""
+
 _ELIGIBLE = eligible_sql(clean_sql())
 
 PRICE_PER_M2_DECILES_BY_PROPERTY_TYPE_SQL = f"""
@@ -78,6 +91,7 @@ BY_JOB = {
     "apply_corrections": APPLY_CORRECTIONS_SQL,
     "whole_sales": WHOLE_SALES_SQL,
     "resold_houses": RESOLD_HOUSES_SQL,
+    "comparable_sales": COMPARABLE_SALES_SQL,
     "price_per_m2_deciles_by_property_type": PRICE_PER_M2_DECILES_BY_PROPERTY_TYPE_SQL,
     "growth_confidence": GROWTH_CONFIDENCE_SQL,
 }

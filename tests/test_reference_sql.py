@@ -3,11 +3,11 @@ small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from price_trends.plans import jobs, reference_sql, whole_sales_sql
+from price_trends.plans import jobs, reference_sql, visits_sql, whole_sales_sql
 
 from frames import assert_same_rows, duckdb_result
 
-BY_JOB = reference_sql.BY_JOB | whole_sales_sql.BY_JOB
+BY_JOB = reference_sql.BY_JOB | whole_sales_sql.BY_JOB | visits_sql.BY_JOB
 ORDERED = {"commune_history": "annee", "raw_to_commune_history": "annee"}
 
 
