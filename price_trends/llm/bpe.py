@@ -15,6 +15,7 @@ gives for a file without a decoder section: the tokens joined by spaces.
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 import sys
@@ -30,6 +31,10 @@ from pyspark.sql import functions as F
 WORD_END = "</w>"
 # Distinct words and pairs that a worker remembers before it starts afresh.
 REMEMBERED_WORDS, REMEMBERED_PAIRS = 500_000, 300_000
+# Longer words are encoded anew each time.
+LONG_CHARS = 1000
+# Up to this length, looking through all pairs for the next merge is faster than a queue.
+SCANNED_SYMBOLS = 50
 # Entries up to this length are looked for by themselves, longer ones only after their first letters.
 SHORT = 5
 # Characters normalised and split at a time.
@@ -43,6 +48,7 @@ OUTPUT_ROWS = 500
 BLOCK_WORDS = 200_000
 # Unicode's white space, as a character class holds it.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACE, NO_SPACE, CONTROL = re.compile(f"[{WHITE_SPACE}]"), re.compile(f"[^{WHITE_SPACE}]+"), re.compile("[\x1c-\x1f]")
 
 
 def _byte_letters() -> list[str]:
@@ -115,7 +121,12 @@ class WordEncoder:
 
     def merged(self, word: str) -> list[int]:
         """Exact merging: always the earliest-ranked pair, leftmost first."""
-        parts, rank, never = self._symbols(word), self.rank, self.never
+        parts = self._symbols(word)
+        parts = self._merged_from_queue(parts) if len(parts) > SCANNED_SYMBOLS else self._merged_by_scan(parts)
+        return [self.vocab[p] for p in parts if p in self.vocab]
+
+    def _merged_by_scan(self, parts: list[str]) -> list[str]:
+        rank, never = self.rank, self.never
         ranks = [rank.get(p, never) for p in zip(parts, parts[1:])]
         while ranks and (best := min(ranks)) < never:
             i = ranks.index(best)
@@ -125,7 +136,29 @@ class WordEncoder:
                 ranks[i - 1] = rank.get((parts[i - 1], parts[i]), never)
             if i < len(ranks):
                 ranks[i] = rank.get((parts[i], parts[i + 1]), never)
-        return [self.vocab[p] for p in parts if p in self.vocab]
+        return parts
+
+    def _merged_from_queue(self, parts: list[str]) -> list[str]:
+        """The same for long words: pairs wait in a queue by rank and place, so that the
+        time for each letter hardly grows."""
+        rank, size = self.rank, len(parts)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        queue = [r * size + i for i, pair in enumerate(zip(parts, parts[1:])) if (r := rank.get(pair)) is not None]
+        heapq.heapify(queue)
+        while queue:
+            r, i = divmod(heapq.heappop(queue), size)
+            j = after[i]
+            # Earlier merges may have changed what stands here.
+            if j == size or rank.get((parts[i], parts[j])) != r:
+                continue
+            parts[i], parts[j] = parts[i] + parts[j], ""
+            after[i] = after[j]
+            if after[i] < size:
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < size and (r := rank.get((parts[left], parts[right]))) is not None:
+                    heapq.heappush(queue, r * size + left)
+        return [p for p in parts if p]
 
     def guessed(self, word: str) -> list[int]:
         """Greedy longest match from the left."""
@@ -201,55 +234,67 @@ class WordEncoder:
         for word, guess, bad in zip(words, guesses, wrong.tolist()):
             self.words[word] = np.array(self.merged(word) if bad else guess, "<u4").tobytes()
 
-    def _pieces(self, text: str) -> Iterator[bytes | list[str]]:
-        """A text as stretches of words, and the ids of special tokens between them."""
-        for part in self.split_special.split(text) if self.split_special else [text]:
-            if part in self.special:
-                yield np.array([self.special[part]], "<u4").tobytes()
-            else:
-                for start, end in _blocks(part):
-                    # Each letter is lowered by itself, a final sigma like any other.
-                    plain = unicodedata.normalize("NFC", part[start:end]).replace("\u03a3", "\u03c3").lower()
-                    yield (self.word if BEYOND_LATIN.search(plain) else self.latin_word).findall(plain)
-
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Token ids of each whole text as little-endian unsigned 32-bit integers."""
-        waiting, words = [], 0
+        """Token ids of each whole text as little-endian unsigned 32-bit integers.
+
+        White space ends every word.  Most stretches between it are one word and only
+        looked up; the others are split by the vocabulary's pattern.
+        """
+        waiting, held = [], 0
         for text in texts:
             waiting.append([])
-            for piece in self._pieces(text):
-                waiting[-1].append(piece)
-                words += len(piece)
-                if words > BLOCK_WORDS:
-                    # From here on the words are only held as their ids.
-                    waiting, words = [[ids] for ids in self._joined(waiting)], 0
+            for part in self.split_special.split(text) if self.split_special else [text]:
+                if part in self.special:
+                    waiting[-1].append(np.array([self.special[part]], "<u4").tobytes())
+                    continue
+                for start, end in _blocks(part):
+                    # Each letter is lowered by itself, a final sigma like any other.
+                    plain = unicodedata.normalize("NFC", part[start:end]).replace("\u03a3", "\u03c3").lower()
+                    waiting[-1].append(stretches := _stretches(plain))
+                    held += len(stretches)
+                    if held > BLOCK_WORDS:
+                        # From here on the words are only held as their ids.
+                        waiting, held = [[ids] for ids in self._joined(waiting)], 0
         yield from self._joined(waiting)
 
     def _joined(self, texts: list[list[bytes | list[str]]]) -> list[bytes]:
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         seen = set().union(*(p for t in texts for p in t if isinstance(p, list)))
-        if new := [w for w in seen if w not in self.words]:
-            self.learn(new)
+        split = {s: (self.word if BEYOND_LATIN.search(s) else self.latin_word).findall(s) for s in seen.difference(self.words)}
+        new = set().union(*split.values()).difference(self.words)
+        if new:
+            self.learn(list(new))
         known = self.words.__getitem__
-        return [b"".join(p if isinstance(p, bytes) else b"".join(map(known, p)) for p in t) for t in texts]
+        # Stretches of several words are only remembered for these texts, and so are very long words.
+        passing = {s: b"".join(map(known, words)) for s, words in split.items() if s not in self.words}
+        self.words.update(passing)
+        joined = [b"".join(p if isinstance(p, bytes) else b"".join(map(known, p)) for p in t) for t in texts]
+        for s in [*passing, *(w for w in new if len(w) > LONG_CHARS)]:
+            del self.words[s]
+        return joined
 
     def decode(self, ids: bytes) -> str:
         """The text of encoded ids, special tokens included."""
         return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def _blocks(text: str):
+def _blocks(text: str) -> Iterator[tuple[int, int]]:
     """Cut a long text at white space into stretches of bounded length."""
     start = 0
     while start < len(text):
-        end = start + BLOCK_CHARS
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        yield start, min(end, len(text))
+        cut = SPACE.search(text, start + BLOCK_CHARS)
+        end = cut.start() if cut else len(text)
+        yield start, end
         start = end
 
 
+def _stretches(text: str) -> list[str]:
+    """What stands between white space."""
+    # Python also splits at some control characters, which belong to tokens.
+    return NO_SPACE.findall(text) if CONTROL.search(text) else text.split()
+
+
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
     """One encoder, with what it remembers, per Python worker and file."""

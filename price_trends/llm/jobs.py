@@ -13,9 +13,23 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from price_trends.llm import binary_codes, bpe, chat, language, line_quality, mixture, simhash, surrogates, vector_tree
+from price_trends.llm import (
+    binary_codes,
+    bpe,
+    chat,
+    language,
+    line_quality,
+    mixture,
+    packing,
+    repair,
+    simhash,
+    surrogates,
+    vector_tree,
+)
 
 QUALITY_THRESHOLD = 0.3
+# The id that ends every packed document.
+END_ID = 2
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -103,3 +117,16 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("parsed").cast("long").alias("n_turns"), F.sha2(told.cast("binary"), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"), F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"), "escaped")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens; one row per piece, with a digest of its ids."""
+    packed = packing.pack_texts(_table(spark, tables_dir, "documents"), word_tokenizer(), END_ID)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair conversations and return a digest of their repaired turns."""
+    told = F.array_join(F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return repair.repair_conversations(turns, conversations).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", F.sha2(told.cast("binary"), 256).alias("repaired_sha256"))
