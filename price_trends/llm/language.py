@@ -7,7 +7,11 @@ of labelled rows.  For prediction both are folded into one table of scores per
 hash bucket, so that a text costs one table look-up per letter sequence.
 
 Probabilities are calibrated by a temperature on rows kept out of training, and
-a text is accepted only if its best language is likely enough by them.
+a text is accepted only if its best language is likely enough by them.  A softmax
+is sure of something even where it knows nothing, so the text must also look like
+that language: its letter sequences may not be much rarer there than those of other
+texts of that length.  How much, is settled by the rows kept out, each seen once with
+its language known and once as if it had never been learnt.
 """
 
 from __future__ import annotations
@@ -29,28 +33,49 @@ BLOCK_CHARS = 1 << 20
 TRAINING_ROWS = 2400
 # Least calibrated probability of an accepted text, lowered if more than this share of known texts would go.
 ACCEPTED, FALSE_REJECTIONS = 0.5, 0.001
+# Share of the sequences' probability kept for unseen ones, and the number of sequences from
+# which on longer texts do not get more alike.
+UNSEEN, SETTLED = 0.02, 300
+# Where the limit lies between known texts (0) and those of left-out languages (1).
+CAUTION = 0.3
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Scores per hash bucket and language, ready for prediction."""
+    """Scores and rarities per hash bucket and language, ready for prediction."""
 
     languages: tuple[str, ...]
-    scores: np.ndarray
+    # The scores of all languages, then how rare a bucket is in each (negative logarithms).
+    table: np.ndarray
     bias: np.ndarray
     threshold: float
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The most likely language and its probability; ``und`` and 0 without letters."""
-        total, count = np.zeros(len(self.languages)), 0
+    # Mean and deviation of the rarities in texts of each language, and how many deviations are accepted.
+    usual: np.ndarray
+    deviation: np.ndarray
+    limit: float
+
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The most likely language, its probability and whether to accept it; ``und`` and 0
+        without letters."""
+        counts = np.zeros(BUCKETS, np.int64)
         for buckets in subword_buckets(text or ""):
-            total += self.scores.take(buckets, axis=0).sum(0, dtype=np.float64)
-            count += len(buckets)
-        if not count or not self.languages:
-            return UNDETERMINED, 0.0
-        odds = np.exp((logits := total / count + self.bias) - logits.max())
+            counts += np.bincount(buckets, minlength=BUCKETS)
+        used = np.flatnonzero(counts)
+        if not len(used) or not self.languages:
+            return UNDETERMINED, 0.0, False
+        total = int(counts.sum())
+        means = counts[used].astype(np.float32) @ self.table[used] / total
+        known = len(self.languages)
+        odds = np.exp((logits := means[:known] + self.bias) - logits.max())
         best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+        score = float(odds[best] / odds.sum())
+        strange = strangeness(means[known + best], self.usual[best], self.deviation[best], total)
+        return self.languages[best], score, bool(score >= self.threshold and strange <= self.limit)
+
+
+def strangeness(rarity, usual, deviation, sequences):
+    """By how many deviations a text's mean rarity exceeds what its length explains."""
+    return (rarity - usual) / (deviation * np.sqrt(1 / np.maximum(1, sequences) + 1 / SETTLED))
 
 
 @lru_cache(maxsize=1)
@@ -107,11 +132,11 @@ def _training_rows(docs: DataFrame, text: str, language: str, limit: int) -> Dat
                 for buckets in subword_buckets(value.as_py()):
                     total += np.bincount(buckets, minlength=BUCKETS)
                 used = np.flatnonzero(total)
-                rows.append((used.astype("<u2").tobytes(), (total[used] / max(1, total.sum())).astype("<f4").tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary()),
-                                              batch.column(1)], ["buckets", "shares", "language"])
+                rows.append((used.astype("<u2").tobytes(), (total[used] / max(1, total.sum())).astype("<f4").tobytes(), int(total.sum())))
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.binary(), pa.binary(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], ["buckets", "shares", "sequences", "language"])
 
-    return chosen.mapInArrow(count, "buckets binary, shares binary, language string")
+    return chosen.mapInArrow(count, "buckets binary, shares binary, sequences long, language string")
 
 
 def train(docs: DataFrame, text: str = "text", language: str = "lang", limit: int = TRAINING_ROWS,
@@ -119,11 +144,12 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", limit: in
     """Learn from the rows of ``docs`` whose ``language`` is not null, at most about
     ``limit`` of them.  Without such rows the model knows no language."""
     sample = _training_rows(docs, text, language, limit)
-    rows = sorted((r["language"], bytes(r["buckets"]), bytes(r["shares"])) for r in sample.collect()) if sample is not None else []
-    rows = [(k, np.frombuffer(b, "<u2").astype(np.int64), np.frombuffer(s, "<f4").astype(np.float64)) for k, b, s in rows if b]
+    rows = sorted((r["language"], bytes(r["buckets"]), bytes(r["shares"]), r["sequences"]) for r in sample.collect()) if sample is not None else []
+    lengths = np.array([n for _, b, _, n in rows if b])
+    rows = [(k, np.frombuffer(b, "<u2").astype(np.int64), np.frombuffer(s, "<f4").astype(np.float64)) for k, b, s, _ in rows if b]
     languages = tuple(sorted({r[0] for r in rows}))
     if not languages:
-        return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0), ACCEPTED)
+        return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0), ACCEPTED, np.zeros(0), np.zeros(0), 0.0)
     label = {k: i for i, k in enumerate(languages)}
     chance = np.random.default_rng(seed)
     order = chance.permutation(len(rows))
@@ -145,7 +171,8 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", limit: in
             bias -= 0.0005 * step * error
             embeddings[buckets] -= step * np.outer(shares, to_embeddings)
     scores = embeddings @ softmax
-    checks = [rows[i] for i in sorted(kept_out)] or rows
+    checked = sorted(kept_out) or list(range(len(rows)))
+    checks = [rows[i] for i in checked]
     raw = np.array([shares @ scores[buckets] + bias for _, buckets, shares in checks])
     truth = np.array([label[k] for k, *_ in checks])
 
@@ -157,15 +184,40 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", limit: in
     scale = min((0.25, 0.5, 1.0, 2.0, 4.0), key=lambda s: -np.log(chances(s)[np.arange(len(truth)), truth] + 1e-12).sum())
     right = chances(scale).max(1)[chances(scale).argmax(1) == truth]
     threshold = min(ACCEPTED, float(np.quantile(right, FALSE_REJECTIONS))) if len(right) else ACCEPTED
-    return LanguageModel(languages, (scale * scores).astype(np.float32), scale * bias, threshold)
+    rarity, usual, deviation = _rarities([rows[i] for i in range(len(rows)) if i not in kept_out], label)
+    means = np.array([shares @ rarity[buckets] for _, buckets, shares in checks])
+
+    def strange(language: np.ndarray) -> np.ndarray:
+        return strangeness(means[np.arange(len(checks)), language], usual[language], deviation[language], lengths[checked])
+
+    limit = float(np.quantile(strange(truth), 1 - FALSE_REJECTIONS))
+    if len(languages) > 1:
+        # As if its own language had not been learnt.
+        others = raw.copy()
+        others[np.arange(len(checks)), truth] = -np.inf
+        limit += CAUTION * max(0.0, float(np.median(strange(others.argmax(1)))) - limit)
+    return LanguageModel(languages, np.concatenate([scale * scores, rarity], axis=1).astype(np.float32), scale * bias, threshold, usual, deviation, limit)
+
+
+def _rarities(rows: list[tuple[str, np.ndarray, np.ndarray]], label: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How rare each bucket is in each language, and mean and deviation of that in its texts."""
+    shares, texts = np.zeros((BUCKETS, len(label))), np.zeros(len(label))
+    for name, buckets, own in rows:
+        shares[buckets, label[name]] += own
+        texts[label[name]] += 1
+    shares /= np.maximum(1, texts)
+    rarity = -np.log((1 - UNSEEN) * shares + UNSEEN / BUCKETS)
+    usual = (shares * rarity).sum(0)
+    return rarity, usual, np.sqrt(np.maximum(1e-6, (shares * rarity ** 2).sum(0) - usual ** 2))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", predicted: str = "lang_pred",
              score: str = "score", accepted: str = "accepted") -> DataFrame:
     """Add the likeliest language of each whole text, its probability, and whether
-    it is likely enough to accept.
+    to accept it: it must be likely enough, and the text must look like it.
 
-    Null, empty and letterless texts are ``und`` with score 0 and not accepted.
+    Null, empty and letterless texts are ``und`` with score 0 and not accepted.  An
+    empty table gives an empty result.
     Columns of ``docs`` with one of the three names are replaced, others pass
     through; repeated rows get equal results.
     """
@@ -177,9 +229,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", predicte
         for batch in batches:
             found = [shared.value.predict(t.as_py()) for t in batch.column(place)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([k for k, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64()),
-                 pa.array([k != UNDETERMINED and s >= shared.value.threshold for k, s in found], pa.bool_())],
-                names)
+                [*batch.columns, *(pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_())))], names)
 
     schema = kept.withColumns({predicted: F.lit(""), score: F.lit(0.0), accepted: F.lit(True)}).schema
     return kept.mapInArrow(scan, schema)

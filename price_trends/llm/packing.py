@@ -14,15 +14,18 @@ sequences whose length is a power of two, which need no padding either.
 from __future__ import annotations
 
 import dataclasses
+import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
-from price_trends.llm.bpe import word_encoder
+from price_trends.llm.bpe import WordEncoder
 
 # Texts are placed in blocks of so many tokens or texts.
 BLOCK_TOKENS, BLOCK_TEXTS = 1 << 21, 20_000
@@ -168,6 +171,25 @@ def _place(waiting: _Waiting, limits: Limits, cut: bool, final: bool) -> Iterato
     return []
 
 
+class _LibraryEncoder(WordEncoder):
+    """Has the ``tokenizers`` library encode each new word, and remembers it."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.model = Tokenizer.from_file(path).model
+
+    def learn(self, words: list[str]) -> None:
+        for word in words:
+            ids = [token.id for token in self.model.tokenize(self._spelled(word))]
+            self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> _LibraryEncoder:
+    """One encoder, with what it remembers, per Python worker."""
+    return _LibraryEncoder(path)
+
+
 def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text", prompt: str | None = None,
                limits: Limits = Limits(), cut: bool = True) -> DataFrame:
     """Encode every text, end it with ``end_id`` and pack the ids into sequences.
@@ -187,7 +209,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id"
     end = np.array([end_id], "<u4").tobytes()
 
     def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = word_encoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for batch in batches:
             prompts = encoder.encode(t.as_py() or "" for t in batch.column(2)) if prompt else iter([b""] * batch.num_rows)
             for name, before, ids in zip(batch.column(0), prompts, encoder.encode(t.as_py() or "" for t in batch.column(1))):

@@ -47,12 +47,15 @@ SAFE_DOMAINS = ("example.com", "example.net", "example.org")
 
 _GENDER = {name.lower(): kind for kind, names in GIVEN_NAMES.items() for name in names}
 _CAPITAL = r"[A-ZÀ-ÖØ-ÞА-Я][\w'’-]+"
+# Names have few letters; without a bound, a long word would be read to its end from each of its capitals.
+_NAME = r"[A-ZÀ-ÖØ-ÞА-Я][\w'’-]{1,60}"
 PATTERNS = {
-    "mail": r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)+",
+    # Starts only where a word does: a long one is read once.
+    "mail": r"(?<![\w.+%-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)+",
     "bank": r"\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,4})?\b",
     "network": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)",
     "hardware": r"\b(?:[\da-fA-F]{2}[:-]){5}[\da-fA-F]{2}\b|\b(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}\b",
-    "secret": r"\b(?:[\da-fA-F]{32,}|AKIA[A-Z\d]{16}|gh[pousr]_\w{30,}|sk-[\w-]{20,}|eyJ[\w-]+\.[\w-]+\.[\w-]+)\b",
+    "secret": r"\b(?:[\da-fA-F]{32,}|AKIA[A-Z\d]{16}|gh[pousr]_\w{30,}|sk-[\w-]{20,}|eyJ[\w-]{1,4000}\.[\w-]+\.[\w-]+)\b",
     "assigned": r"(?i:\b(?:token|password|passwd|secret|api[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<value>(?=[^\s\"',;]*\d)[^\s\"',;]{6,})",
     "social": r"\b\d{3}-\d{2}-\d{4}\b",
     "card": r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)",
@@ -63,9 +66,19 @@ FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTE
 # Only lines with a digit or an @ are searched, and lines joined to them by a label
 # and its value, unless a text has a key or hardware address of letters alone.
 HINT = re.compile(r"[\d@]")
-LETTERS_ALONE = re.compile(r"AKIA[A-Z]{16}|gh[pousr]_[^\W\d]{30}|sk-(?:[^\W\d]|-){20}|eyJ(?:[^\W\d]|-)+\.(?:[^\W\d]|-)+\."
+LETTERS_ALONE = re.compile(r"AKIA[A-Z]{16}|gh[pousr]_[^\W\d]{30}|sk-(?:[^\W\d]|-){20}|eyJ(?:[^\W\d]|-){1,4000}\.(?:[^\W\d]|-)+\."
                            r"|:(?:[a-fA-F]{1,4}[:-]){4}|-(?:[a-fA-F]{2}[:-]){4}")
-NAMES = re.compile(rf"{_CAPITAL}\.?(?: {_CAPITAL})+")
+NAMES = re.compile(rf"(?<!\w){_NAME}\.?(?: {_NAME})+")
+# What tells that capitalised words are a person's name though none of them is listed: a word that
+# introduces people, or what people do.  After an article they name something else.
+INTRODUCED_BY = set("Author By Contact Customer Dear Doctor Dr Employee Hello Hi Madam Patient Prof Professor Regards Sincerely Sir Student Witness".split())
+# Words that begin a sentence before a name.
+OPENERS = set("After Also And As Because Before But For Here However If In Later Meanwhile Now On Once Since So Soon Then There Today Tomorrow When While With "
+              "Yesterday Yet".split())
+BEFORE_PERSON = re.compile(r"\b(?:[Aa]uthor|[Cc]ontact|[Cc]ustomer|[Dd]ear|[Ee]mployee|I am|I'm|[Mm]et|[Nn]ame(?: is|d|:)|[Pp]atient|[Ss]tudent|[Ww]itness"
+                           r"|(?:[Ss]igned|[Ww]ritten|[Ii]nterviewed) by|[Rr]egards,|[Ss]incerely,)\s+$")
+AFTER_PERSON = re.compile(r",? (?:said|says|wrote|writes|told|asks|asked|replied|lives|works|was born|is married|aged)\b|, \d\d,| \(\d\d\)| <?[\w.+-]+@")
+ARTICLE = re.compile(r"\b(?:[Tt]he|[Aa]n?|[Dd](?:er|ie|as)|[Ll](?:e|a|es)|[Ee]l|[Ll]os)\s+$")
 CAPITALISED = re.compile(_CAPITAL)
 # A word, and apart from it the 's of a possessive.
 NAME_PART = re.compile(r"(\w(?:[\w'’-]*?\w)?)(['’][sS])?['’-]*(?![\w'’-])")
@@ -79,7 +92,7 @@ def mentions(text: str | None) -> Iterator[tuple[int, int, str, str]]:
     text, found = text or "", []
     for start, end in _searched_parts(text):
         found += map(_entity, FINDER.finditer(text, start, end))
-    names = [parts for words in NAMES.finditer(text) if (parts := list(_name_parts(words[0], words.start())))]
+    names = [parts for words in NAMES.finditer(text) if (parts := list(_name_parts(words[0], words.start())) or _introduced(words))]
     if names:
         found += [part for parts in names for part in parts]
         found += _parts_alone(text, names)
@@ -142,14 +155,31 @@ def _name_parts(words: str, start: int) -> Iterator[tuple[int, int, str, str]]:
             gender = known[0] if known else TITLES.get(name)
             if not known:
                 continue
-        own = "cyrillic" if "а" <= name[-1].lower() <= "я" else "latin"
-        yield start + part.start(1), start + part.end(1), f"given {known[0]} {known[1]}" if known else f"surname {gender} {own}", name.lower()
+        yield start + part.start(1), start + part.end(1), f"given {known[0]} {known[1]}" if known else _surname(name, gender), name.lower()
         found = True
         if part[2]:
             # What follows is owned: 'Anna Keller's House'.
             gender = None
 
 
+def _surname(name: str, gender: str) -> str:
+    """Kind of a surname.  Only Cyrillic ones show a gender; others are one name for both."""
+    return f"surname {gender} cyrillic" if "а" <= name[-1].lower() <= "я" else "surname any latin"
+
+
+def _introduced(words: re.Match) -> list[tuple[int, int, str, str]]:
+    """A name of two or three parts that only its surroundings show to be one."""
+    text, parts = words.string, list(NAME_PART.finditer(words[0]))
+    told = parts[0][1] in INTRODUCED_BY
+    parts = parts[1:] if told or parts[0][1] in OPENERS else parts
+    if not 2 <= len(parts) <= 3 or ARTICLE.search(text, max(0, words.start() - 8), words.start()):
+        return []
+    if not (told or BEFORE_PERSON.search(text, max(0, words.start() - 24), words.start()) or AFTER_PERSON.match(text, words.end())):
+        return []
+    at = words.start()
+    return [(at + p.start(1), at + p.end(1), _surname(p[1], "f" if p[1][-1] in "ая" else "m"), p[1].lower()) for p in parts]
+
+
 def _parts_alone(text: str, names: list[list[tuple[int, int, str, str]]]) -> Iterator[tuple[int, int, str, str]]:
     """Capitalised words elsewhere in the text that are part of one of its names.
 
