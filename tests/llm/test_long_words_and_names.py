@@ -37,7 +37,7 @@ def test_long_texts_are_cut_at_white_space_only(monkeypatch):
 
 def test_people_are_found_by_their_surroundings():
     people = ["Kevin Miller", "Mohammed Ali", "Yuki Tanaka", "Chloé Dubois", "Priya Raman", "Björn Åkesson"]
-    frames = ["Dear {}, thank you.", "The letter was signed by {} on Monday.", "Yesterday {} said no.", "My name is {}.", "Reach {} <x@mail.example.org>.",
+    frames = ["Dear {}, thank you.", "The letter was signed by {} on Monday.", "Yesterday {} said no.", "My name is {}.", "You reach {} <x@mail.example.org>.",
               "{}, 34, lives there.", "We met {} in town.", "Contact {} at once."]
     for person in people:
         for frame in frames:
