@@ -78,7 +78,7 @@ OPENERS = set("After Also And As Because Before But For Here However If In Later
 BEFORE_PERSON = re.compile(r"\b(?:[Aa]uthor|[Cc]ontact|[Cc]ustomer|[Dd]ear|[Ee]mployee|I am|I'm|[Mm]et|[Nn]ame(?: is|d|:)|[Pp]atient|[Ss]tudent|[Ww]itness"
                            r"|(?:[Ss]igned|[Ww]ritten|[Ii]nterviewed) by|[Rr]egards,|[Ss]incerely,)\s+$")
 AFTER_PERSON = re.compile(r",? (?:said|says|wrote|writes|told|asks|asked|replied|lives|works|was born|is married|aged)\b|, \d\d,| \(\d\d\)| <?[\w.+-]+@")
-ARTICLE = re.compile(r"\b(?:[Tt]he|[Aa]n?|[Dd](?:er|ie|as)|[Ll](?:e|a|es)|[Ee]l|[Ll]os)\s+$")
+ARTICLES = set("the a an der die das le la les el los".split())
 CAPITALISED = re.compile(_CAPITAL)
 # A word, and apart from it the 's of a possessive.
 NAME_PART = re.compile(r"(\w(?:[\w'’-]*?\w)?)(['’][sS])?['’-]*(?![\w'’-])")
@@ -172,7 +172,8 @@ def _introduced(words: re.Match) -> list[tuple[int, int, str, str]]:
     text, parts = words.string, list(NAME_PART.finditer(words[0]))
     told = parts[0][1] in INTRODUCED_BY
     parts = parts[1:] if told or parts[0][1] in OPENERS else parts
-    if not 2 <= len(parts) <= 3 or ARTICLE.search(text, max(0, words.start() - 8), words.start()):
+    before = text[max(0, words.start() - 8):words.start()].split()
+    if not 2 <= len(parts) <= 3 or parts[0][1].lower() in ARTICLES or (before and before[-1].lower() in ARTICLES):
         return []
     if not (told or BEFORE_PERSON.search(text, max(0, words.start() - 24), words.start()) or AFTER_PERSON.match(text, words.end())):
         return []
