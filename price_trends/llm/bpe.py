@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 WORD_END = "</w>"
 # Distinct words and pairs that a worker remembers before it starts afresh.
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 500_000, 300_000
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 200_000, 200_000
 # Longer words are encoded anew each time.
 LONG_CHARS = 1000
 # Up to this length, looking through all pairs for the next merge is faster than a queue.
@@ -45,7 +45,7 @@ BEYOND_LATIN = re.compile(f"[^\0-{chr(LATIN_END - 1)}]")
 # Rows of the result that are given out together.
 OUTPUT_ROWS = 500
 # Words looked up together.
-BLOCK_WORDS = 200_000
+BLOCK_WORDS = 100_000
 # Unicode's white space, as a character class holds it.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE, NO_SPACE, CONTROL = re.compile(f"[{WHITE_SPACE}]"), re.compile(f"[^{WHITE_SPACE}]+"), re.compile("[\x1c-\x1f]")
