@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from price_trends.config import shared_work_dir
 from price_trends.llm import bpe, jobs, language, mixture, simhash, surrogates
+from price_trends.sources.files import hadoop_fs
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,13 +55,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` of a folder of Parquet tables; the tables
-    between them are written to the shared checkpoint folder."""
-    docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
-    for number, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, docs, sf_dir)
-        if number < len(STAGES) - 1:
-            path = shared_work_dir(spark, f"corpus-stage-{number + 1}")
-            docs.write.parquet(path)
-            docs = spark.read.parquet(path)
-    return docs
+    """Apply all stages to ``documents`` of a folder of Parquet tables.
+
+    The tables between them are written to the shared checkpoint folder, and each
+    is removed once the next one is complete.  The last of them stays, as the result
+    reads it.  Texts that are null or empty have no known language and go in the
+    first stage; an empty table gives an empty result.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet"), None
+    for number, (_, stage) in enumerate(STAGES[:-1], 1):
+        path = shared_work_dir(spark, f"corpus-stage-{number}")
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+        if before:
+            _, folder, files = hadoop_fs(spark, before)
+            files.delete(folder, True)
+        before = path
+    return STAGES[-1][1](spark, docs, sf_dir)
