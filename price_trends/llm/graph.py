@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from price_trends.config import cut_lineage
 
 
+def lowest_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0, 1, ... the lowest node it reaches over the links ``a``-``b``."""
+    root = np.arange(nodes)
+    while len(a):
+        before, lowest = root.copy(), np.minimum(root[a], root[b])
+        np.minimum.at(root, a, lowest)
+        np.minimum.at(root, b, lowest)
+        root = root[root]
+        if (root == before).all():
+            break
+    return root
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node of every linked node but the smallest itself.
 

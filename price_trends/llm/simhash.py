@@ -11,16 +11,16 @@ the fingerprints by the bits whose vector has an odd product with ``v``.  Any
 each pair within the distance at least one table ignores all its differing
 bits: the pair shares that table's bucket with certainty, not just probably.
 
-**Exact check without pairs.**  Two fingerprints within distance ``d`` have a
-common neighbour at half the distance from both.  Fingerprints that share a
-bucket are therefore joined through such midpoints, a fixed number of rows per
-fingerprint, however many of them fill one bucket.
+**Buckets of any size.**  Fingerprints are compared within their bucket.  A bucket
+that holds more than ``BUCKET_ROWS`` is first split again in the same manner: its
+fingerprints differ only in the bits that its table ignores, and of ``max_bits + 1``
+parts of these at least one is equal in every pair within the distance.  Each
+split leaves fewer bits that can differ, so that no bucket stays large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +29,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from price_trends.config import cut_lineage
-from price_trends.llm.graph import connected_components
+from price_trends.llm.graph import connected_components, lowest_reachable
 
 BITS = 64
 HASH_SEED = 42
 # Bytes of text split into words at a time, so that a very long text needs little memory.
 BLOCK_BYTES = 1 << 20
 MAX_BITS_SUPPORTED = 4
+# Fingerprints of a bucket that are compared at once; at least 256, the values of the bits left in the end.
+BUCKET_ROWS = 512
 
 
 def word_blocks(text: bytes, block: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
@@ -96,32 +98,64 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >= 1 << (BITS - 1) else value
 
 
-def _flips(bits: int) -> list[tuple[int, int]]:
-    """Every way to flip up to ``bits`` of the 64 bits: how many, and the mask."""
-    return [(n, _signed(sum(1 << i for i in chosen))) for n in range(bits + 1) for chosen in combinations(range(BITS), n)]
+def finer_masks(mask: int, max_bits: int) -> list[int]:
+    """Masks that add one part of the bits that ``mask`` ignores.  For any
+    ``max_bits`` of these bits, one of the masks leaves them all out."""
+    ignored = [i for i in range(BITS) if not mask >> i & 1]
+    return [mask | sum(1 << i for i in ignored[part::max_bits + 1]) for part in range(max_bits + 1)]
+
+
+def links_in_buckets(prints: np.ndarray, ends: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the fingerprints of each bucket, one for every fingerprint that
+    reaches an earlier one; ``ends`` tells where each fingerprint's bucket ends."""
+    bits, at, step = prints.view(np.uint64), np.arange(len(prints)), 1
+    a, b = [at[:0]], [at[:0]]
+    # Every fingerprint meets the next of its bucket, then the one after that, and so on.
+    while len(at := at[at + step < ends[at]]):
+        near = at[np.bitwise_count(bits[at] ^ bits[at + step]) <= max_bits]
+        a.append(near)
+        b.append(near + step)
+        step += 1
+    root = lowest_reachable(len(prints), np.concatenate(a), np.concatenate(b))
+    found = np.flatnonzero(root != np.arange(len(prints)))
+    return prints[root[found]], prints[found]
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links ``a``, ``b`` that connect the distinct values of ``fingerprint``
+    """Links ``a``, ``b`` that connect the values of ``fingerprint``, each given once,
     exactly as all pairs within ``max_bits`` differing bits would."""
     if not 0 <= max_bits <= MAX_BITS_SUPPORTED:
         raise ValueError(f"max_bits must lie between 0 and {MAX_BITS_SUPPORTED}")
-    masks = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(_signed(m)).alias("m"))
-                      for t, m in enumerate(covering_masks(max_bits))])
-    keyed = (prints.select("fingerprint", F.explode(masks).alias("k"))
-             .select("fingerprint", F.col("k.t").alias("t"), F.col("fingerprint").bitwiseAND(F.col("k.m")).alias("bucket")))
-    shared = (keyed.groupBy("t", "bucket").agg(F.min("fingerprint").alias("f1"), F.max("fingerprint").alias("f2"))
-              .where(F.col("f1") != F.col("f2")).select("t", "bucket"))
-    candidates = cut_lineage(keyed.join(shared, ["t", "bucket"], "left_semi").select("fingerprint").distinct())
-    near, far = max_bits // 2, max_bits - max_bits // 2
-    reach = F.array(*[F.struct(F.lit(m).alias("m"), F.lit(n <= near).alias("near")) for n, m in _flips(far)])
-    midpoints = (candidates.select("fingerprint", F.explode(reach).alias("r"))
-                 .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("r.m")).alias("mid"), F.col("r.near").alias("near")))
-    # At most one row per fingerprint around a midpoint: the array is bounded by the number of flips.
-    return (midpoints.groupBy("mid").agg(F.min(F.when(F.col("near"), F.col("fingerprint"))).alias("a"),
-                                         F.collect_list("fingerprint").alias("around"))
-            .where(F.col("a").isNotNull() & (F.size("around") > 1))
-            .select("a", F.explode("around").alias("b")).where(F.col("a") != F.col("b")).distinct())
+
+    def compare(batches):
+        for batch in batches:
+            # Few buckets at a time bound the pairs that are held.
+            for start in range(0, batch.num_rows, 32):
+                buckets = batch.column(0).slice(start, 32)
+                sizes = buckets.value_lengths().to_numpy()
+                a, b = links_in_buckets(buckets.flatten().to_numpy(), np.repeat(np.cumsum(sizes), sizes), max_bits)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    masks = covering_masks(max_bits)
+    tables = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(_signed(m)).alias("mask")) for t, m in enumerate(masks)])
+    placed, links = prints.select("fingerprint", F.inline(tables)), None
+    while True:
+        keyed = placed.select("fingerprint", "t", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bucket"))
+        sizes = keyed.groupBy("t", "bucket").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        shared = cut_lineage(keyed.join(sizes, ["t", "bucket"]))
+        found = (shared.where(F.col("rows") <= BUCKET_ROWS).groupBy("t", "bucket").agg(F.collect_list("fingerprint").alias("prints"))
+                 .select("prints").mapInArrow(compare, "a long, b long"))
+        links = found if links is None else links.unionByName(found)
+        large = shared.where(F.col("rows") > BUCKET_ROWS).select("fingerprint", F.col("t").alias("parent"))
+        # At most one number per table.
+        parents = [r["parent"] for r in large.select("parent").distinct().collect()]
+        if not parents:
+            return links
+        finer = [(parent, mask) for parent in sorted(parents) for mask in finer_masks(masks[parent], max_bits)]
+        masks = [mask for _, mask in finer]
+        numbered = prints.sparkSession.createDataFrame(
+            [(parent, t, _signed(mask)) for t, (parent, mask) in enumerate(finer)], "parent int, t int, mask long")
+        placed = large.join(F.broadcast(numbered), "parent").select("fingerprint", "t", "mask")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -4,8 +4,9 @@ A flat token file holds token ids of a fixed width, one after the other, and a
 separator id after each document; there is no index.  The files are read in
 blocks of bounded size, each by its own task.  A block is searched for
 separators in one numpy step, and reports where they are.  A document that
-spans blocks is stitched together by a prefix scan: the last separator before a
-block tells where the document starts that the block continues.
+spans blocks is stitched together by a prefix scan over one short row per block:
+the last separator before a block tells where the document starts that the
+block continues.  The separators themselves stay where they were found.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from price_trends.config import cut_lineage
+
 BLOCK_BYTES, BLOCKS_PER_TASK = 8 << 20, 2
 
 
@@ -58,12 +61,14 @@ def document_tokens(spark: SparkSession, folder: str, separator: int, dtype: str
 
     # A fixed number of tasks: by size alone, Spark would merge these tiny rows into one.
     tasks = max(1, blocks.count() // BLOCKS_PER_TASK)
-    found = (blocks.repartition(tasks, "path", "at")
-             .mapInArrow(search, "path string, tokens long, at long, separators array<long>"))
+    found = cut_lineage(blocks.repartition(tasks, "path", "at")
+                        .mapInArrow(search, "path string, tokens long, at long, separators array<long>"))
     before = Window.partitionBy("path").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     last = F.try_element_at("separators", F.lit(-1))
-    scanned = (found.withColumn("start", F.coalesce(F.max(last + 1).over(before), F.lit(0)))
-               .withColumn("number", F.coalesce(F.sum(F.size("separators")).over(before), F.lit(0))))
+    carried = (found.select("path", "at", (last + 1).alias("next"), F.size("separators").alias("closed"))
+               .select("path", "at", F.coalesce(F.max("next").over(before), F.lit(0)).alias("start"),
+                       F.coalesce(F.sum("closed").over(before), F.lit(0)).alias("number")))
+    scanned = found.join(carried, ["path", "at"])
     # Tokens after the last separator of a file end where the file does.
     final = F.col("at") + block // width >= F.col("tokens")
     rest = final & (F.coalesce(last + 1, F.col("start")) < F.col("tokens"))

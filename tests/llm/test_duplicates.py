@@ -1,11 +1,22 @@
 """Links, groups and neighbours against brute force, odd rows included."""
 
+import re
+
 import numpy as np
 import pytest
+import xxhash
 
 from price_trends.llm.binary_codes import near_duplicate_vectors
 from price_trends.llm.graph import connected_components
-from price_trends.llm.simhash import covering_masks, fingerprint, fingerprint_links, keep_one_per_group, near_duplicate_groups, word_blocks
+from price_trends.llm.simhash import (
+    covering_masks,
+    finer_masks,
+    fingerprint,
+    fingerprint_links,
+    keep_one_per_group,
+    near_duplicate_groups,
+    word_blocks,
+)
 from price_trends.llm.vector_tree import nearest_vectors
 
 
@@ -55,6 +66,35 @@ def test_covering_masks_leave_out_any_two_positions():
     assert all(any(not m & (1 << i | 1 << j) for m in masks) for i in range(64) for j in range(64))
 
 
+@pytest.mark.parametrize("bits", [1, 2, 3])
+def test_large_buckets_are_split_without_losing_links(spark, monkeypatch, bits):
+    monkeypatch.setattr("price_trends.llm.simhash.BUCKET_ROWS", 20)
+    chance = np.random.default_rng(20 + bits)
+    # Values that differ in 14 bits only, so that most tables hold many of them in one bucket.
+    places = chance.choice(63, 14, replace=False)
+    prints = sorted({sum(1 << int(p) for p in places[chance.random(14) < 0.5]) for _ in range(400)})
+    pairs = [(a, b) for i, a in enumerate(prints) for b in prints[i + 1:] if (a ^ b).bit_count() <= bits]
+    found = [(r.a, r.b) for r in fingerprint_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), bits).collect()]
+    assert all((a ^ b) and a in prints and b in prints for a, b in found)
+    assert components(prints, found) == components(prints, pairs)
+
+
+def test_finer_masks_leave_out_any_two_ignored_positions():
+    for mask in covering_masks(2):
+        ignored = [i for i in range(64) if not mask >> i & 1]
+        assert all(any(not (m & ~mask) & (1 << i | 1 << j) for m in finer_masks(mask, 2)) for i in ignored for j in ignored)
+
+
+@pytest.mark.parametrize("text", ["The cat sat on THE cat sat on the mat", "a b c", "Été À la", "one", "x\u00a0y z\x1cw v"])
+def test_a_fingerprint_is_the_majority_of_each_bit(text):
+    lowered = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text)
+    words = [w for w in re.split("[\x20\x09-\x0d]+", lowered) if w]
+    shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))]
+    hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+    expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    assert fingerprint(text.encode(), 3) % (1 << 64) == expected
+
+
 def test_near_duplicate_documents(spark):
     words = [f"word{i}" for i in range(400)]
     text = " ".join(words)
