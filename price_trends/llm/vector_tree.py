@@ -8,6 +8,10 @@ the true neighbours are found by comparing all vectors, and visits widen until
 the share of them in visited leaves reaches the target.  A walk goes on where the
 visited leaves hold too few vectors for a full answer.
 
+One sample can tell only so many leaves apart.  In a larger table some of them are
+crowded; each of these is split again by a tree of its own, fitted on a sample of
+its vectors and calibrated alike, so that leaves keep their size as a table grows.
+
 Nearness is the largest inner product.  One more component makes all vectors
 equally long, which turns it into the smallest distance that the tree needs.
 Vectors and queries meet per leaf, in blocks of bounded size.
@@ -16,7 +20,7 @@ Vectors and queries meet per leaf, in blocks of bounded size.
 from __future__ import annotations
 
 import heapq
-import math
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +32,8 @@ from price_trends.config import cut_lineage
 from price_trends.llm.vectors import is_usable, matrix, sample, usual_length
 
 TRAINING_ROWS = 20_000
-LEAF_ROWS, MOST_LEAVES, BRANCHES = 800, 2048, 8
+# Most leaves of one tree; a leaf with more than CROWDED_ROWS vectors gets a tree of its own.
+LEAF_ROWS, MOST_LEAVES, CROWDED_ROWS, BRANCHES = 800, 2048, 4000, 8
 CALIBRATION_QUERIES, TARGET_RECALL = 200, 0.97
 # Rows of either side that one comparison of a leaf holds on average.
 BLOCK_ROWS = 1500
@@ -157,6 +162,73 @@ def _calibrated_visits(table: DataFrame, tree: Tree, queries: np.ndarray, k: int
     return int(np.quantile(ranks, TARGET_RECALL, method="higher")) if ranks else leaves
 
 
+def _grown(rows: pa.Table, longest: float, k: int) -> tuple[Tree, int]:
+    """A tree for a crowded leaf from a sample of it, and how many of its leaves to visit."""
+    vectors, total = matrix(rows.column("vector")), rows.column("rows")[0].as_py()
+    tree = build_tree(vectors, rows.column("parts")[0].as_py(), longest)
+    leaves, where = max(tree.leaf) + 1, tree.leaves_of(vectors)
+    asked = np.arange(0, len(vectors), max(1, len(vectors) // CALIBRATION_QUERIES))[:CALIBRATION_QUERIES]
+    # The k nearest of all vectors are about this many of the sample.
+    near = max(1, round(k * len(vectors) / total))
+    q, v, _ = best_pairs(vectors[asked], asked, vectors, np.arange(len(vectors)), near)
+    places = [{leaf: i + 1 for i, leaf in enumerate(tree.visits(vectors[a], leaves))} for a in asked]
+    ranks = [places[i][where[j]] for i, j in zip(q, v)]
+    return tree, int(np.quantile(ranks, TARGET_RECALL, method="higher")) if ranks else leaves
+
+
+def _split_crowded(indexed: DataFrame, asking: DataFrame, sizes: np.ndarray, longest: float, k: int) -> tuple[DataFrame, DataFrame]:
+    """Move the vectors and queries of crowded leaves to the leaves of these leaves' own trees.
+
+    New leaves are numbered above 2 ** 32, by the leaf that they split.
+    """
+    # One row per leaf of the first tree, about MOST_LEAVES of them at most.
+    crowded = F.broadcast(indexed.sparkSession.createDataFrame(
+        [(leaf, int(rows), int(max(1, min(MOST_LEAVES, rows // LEAF_ROWS)))) for leaf, rows in enumerate(sizes) if rows > CROWDED_ROWS],
+        "leaf long, rows long, parts int"))
+    kind = dict(indexed.dtypes)["vector"]
+
+    def grow(rows: pa.Table) -> pa.Table:
+        tree, visits = _grown(rows.sort_by("key"), longest, k)
+        return pa.table({"leaf": rows.column("leaf")[:1], "tree": [pickle.dumps(tree)], "visits": pa.array([visits], pa.int32())})
+
+    # Vectors and queries must meet the same trees, also after an executor is lost.
+    trees = cut_lineage(indexed.join(crowded, "leaf").where(F.rand(5) < TRAINING_ROWS / F.col("rows"))
+                        .groupBy("leaf").applyInArrow(grow, "leaf long, tree binary, visits int"))
+
+    def through(rows: DataFrame, trees: DataFrame, place, schema: str) -> DataFrame:
+        rows = rows.join(trees.select("leaf"), "leaf", "left_semi")
+        blocks = rows.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / TRAINING_ROWS).cast("int").alias("blocks"))
+        left = rows.join(F.broadcast(blocks), "leaf").withColumn("block", (F.rand(6) * F.col("blocks")).cast("int")).drop("blocks")
+        right = trees.join(F.broadcast(blocks), "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        return left.groupBy("leaf", "block").cogroup(right.groupBy("leaf", "block")).applyInArrow(place, schema)
+
+    def settle(rows: pa.Table, trees: pa.Table) -> pa.Table:
+        leaves = np.zeros(0, np.int64)
+        if rows.num_rows:
+            tree = pickle.loads(trees.column("tree")[0].as_py())
+            leaves = (rows.column("leaf")[0].as_py() + 1 << 32) + tree.leaves_of(matrix(rows.column("vector"))).astype(np.int64)
+        return pa.table({"key": rows.column("key"), "vector": rows.column("vector"), "leaf": leaves})
+
+    def walk(rows: pa.Table, trees: pa.Table) -> pa.Table:
+        found = []
+        if rows.num_rows:
+            tree, visits, first = pickle.loads(trees.column("tree")[0].as_py()), trees.column("visits")[0].as_py(), rows.column("leaf")[0].as_py() + 1 << 32
+            sizes = np.zeros(max(tree.leaf) + 1, np.int64)
+            for part in trees.column("parts")[0].as_py():
+                sizes[part["leaf"] - first] = part["rows"]
+            found = [[first + leaf for leaf in tree.visits(q, visits, sizes, k + own)]
+                     for q, own in zip(matrix(rows.column("vector")), rows.column("own").to_pylist())]
+        return pa.table({"key": rows.column("key"), "vector": rows.column("vector"), "leaves": pa.array(found, pa.list_(pa.int64()))})
+
+    settled = cut_lineage(through(indexed, trees, settle, f"key long, vector {kind}, leaf long"))
+    parts = (settled.groupBy("leaf").agg(F.count(F.lit(1)).alias("rows"))
+             .groupBy((F.shiftright("leaf", 32) - 1).alias("leaf")).agg(F.collect_list(F.struct("leaf", "rows")).alias("parts")))
+    walked = cut_lineage(through(asking, trees.join(parts, "leaf"), walk, f"key long, vector {kind}, leaves array<long>"))
+    return (indexed.join(crowded, "leaf", "left_anti").select("key", "vector", "leaf").union(settled),
+            asking.join(crowded, "leaf", "left_anti").select("key", "vector", "leaf")
+            .union(walked.select("key", "vector", F.explode("leaves"))))
+
+
 def nearest_vectors(table: DataFrame, is_query: str, key: str = "vec_id", vector: str = "embedding", k: int = 20) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query row.
 
@@ -186,29 +258,34 @@ def nearest_vectors(table: DataFrame, is_query: str, key: str = "vec_id", vector
 
     def index(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.leaves_of(matrix(batch.column(1))))],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.leaves_of(matrix(batch.column(1))), pa.int64())],
                                              ["key", "vector", "leaf"])
 
     def walk(batches):
         for batch in batches:
             found = [shared.value.visits(q, visits, sizes, k + own) for q, own in zip(matrix(batch.column(1)), batch.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int32()))], ["key", "vector", "leaves"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], ["key", "vector", "own", "leaves"])
 
-    indexed = cut_lineage(usable.select("key", "vector").mapInArrow(index, f"key long, vector {kind}, leaf int"))
+    indexed = cut_lineage(usable.select("key", "vector").mapInArrow(index, f"key long, vector {kind}, leaf long"))
     # One number per leaf, at most about MOST_LEAVES of them.
     sizes = np.zeros(leaves, np.int64)
     for row in indexed.groupBy("leaf").agg(F.count(F.lit(1)).alias("rows")).collect():
         sizes[row["leaf"]] = row["rows"]
     # Rows with the query's own key are no neighbours, so that many more are needed.
     repeated = indexed.groupBy("key").agg(F.count(F.lit(1)).alias("own")).where("own > 1")
-    asked = cut_lineage(usable.where("asks").join(repeated, "key", "left").select("key", "vector", F.coalesce("own", F.lit(1)).alias("own")).mapInArrow(walk, f"key long, vector {kind}, leaves array<int>"))
-    asking = asked.select("key", "vector", F.explode("leaves").alias("leaf"))
+    asked = cut_lineage(usable.where("asks").join(repeated, "key", "left").select("key", "vector", F.coalesce("own", F.lit(1)).alias("own"))
+                        .mapInArrow(walk, f"key long, vector {kind}, own long, leaves array<long>"))
+    asking = asked.select("key", "vector", "own", F.explode("leaves").alias("leaf"))
+    crowded = bool((sizes > CROWDED_ROWS).any())
+    if crowded:
+        indexed, asking = _split_crowded(indexed, asking, sizes, longest, k)
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))
 
-    # One row per leaf, at most MOST_LEAVES of them.
-    plan = F.broadcast(blocks(indexed, "v_blocks").join(blocks(asking, "q_blocks"), "leaf"))
+    plan = blocks(indexed, "v_blocks").join(blocks(asking, "q_blocks"), "leaf")
+    # One row per leaf: few, unless leaves were split.
+    plan = plan if crowded else F.broadcast(plan)
     own, every = (lambda n: F.pmod(F.xxhash64("key"), n).cast("int")), (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)))
     left = asking.join(plan, "leaf").select("leaf", own("q_blocks").alias("q"), every("v_blocks").alias("v"), "key", "vector")
     right = indexed.join(plan, "leaf").select("leaf", every("q_blocks").alias("q"), own("v_blocks").alias("v"), "key", "vector")

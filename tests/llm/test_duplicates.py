@@ -169,8 +169,10 @@ def test_vector_links_of_vectors_with_a_common_direction(spark, monkeypatch):
     assert {r.n_links for r in near_duplicate_vectors(same).collect()} == {4}
 
 
-def test_queries_in_small_leaves_get_full_answers(spark, monkeypatch):
+@pytest.mark.parametrize("crowded", [4000, 70])
+def test_queries_in_small_leaves_get_full_answers(spark, monkeypatch, crowded):
     monkeypatch.setattr("price_trends.llm.vector_tree.LEAF_ROWS", 60)
+    monkeypatch.setattr("price_trends.llm.vector_tree.CROWDED_ROWS", crowded)
     chance = np.random.default_rng(10)
     # Crowded directions, and one that only three vectors share.
     centres = np.repeat(np.arange(8), [120] * 7 + [3])
@@ -180,9 +182,13 @@ def test_queries_in_small_leaves_get_full_answers(spark, monkeypatch):
     assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys([*range(0, len(rows) - 3, 50), len(rows) - 3], 10)
 
 
-def test_nearest_vectors_are_mostly_the_true_ones(vectors, monkeypatch):
+@pytest.mark.parametrize("most_leaves, crowded", [(2048, 4000), (6, 100)])
+def test_nearest_vectors_are_mostly_the_true_ones(vectors, monkeypatch, most_leaves, crowded):
+    """With one tree, and with few leaves that are split again."""
     rows, table = vectors
     monkeypatch.setattr("price_trends.llm.vector_tree.LEAF_ROWS", 60)
+    monkeypatch.setattr("price_trends.llm.vector_tree.MOST_LEAVES", most_leaves)
+    monkeypatch.setattr("price_trends.llm.vector_tree.CROWDED_ROWS", crowded)
     usable = np.array([i for i in range(len(rows)) if not 20 <= i <= 25])
     found = {}
     for r in nearest_vectors(table, "vec_id % 20 = 0", k=10).orderBy("query_id", "rank").collect():
