@@ -45,6 +45,11 @@ def apply_corrections(lines: DataFrame) -> DataFrame:
     return kept.select(*RAW_COLUMNS).unionByName(corrections.select(*RAW_COLUMNS))
 
 
+def _line_digest() -> Column:
+    """16 bytes that stand for all fields of a line but its file."""
+    return F.unhex(F.md5(F.to_json(F.struct(*RAW_COLUMNS[1:]))))
+
+
 def whole_sales(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per sale of houses and flats, with its price per m2 of all living area sold.
 
@@ -54,18 +59,16 @@ def whole_sales(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     or area, value or price per m2 is out of bounds, the sale is left out.
     """
     date, value = parse_date("date_mutation", rules.date_format), parse_decimal_comma("valeur_fonciere")
-    # Lines that can't be part of a sale go before all columns are shuffled to find repeats.
-    once = (lines.where((F.col("nature_mutation") == rules.nature) & date.isNotNull() & value.isNotNull())
-            .select(*RAW_COLUMNS[1:]).distinct())
-    typed = once.select(
-        date.alias("date_mutation"), value.alias("valeur_fonciere"), *HOUSE, "type_local",
-        parse_decimal_comma("surface_reelle_bati").alias("surface"))
     house, flat = (F.coalesce(F.col("type_local") == kind, F.lit(False)) for kind in rules.property_types)
-    home = house | flat
-    sales = (typed.groupBy("date_mutation", "valeur_fonciere", *HOUSE)
-             .agg(F.count(F.lit(1)).alias("n_lignes"), F.count_if(house).alias("n_maisons"),
-                  F.count_if(flat).alias("n_appartements"), F.sum(F.when(home, F.col("surface"))).alias("surface_bati"),
-                  F.count_if(home & F.col("surface").isNull()).alias("unmeasured")))
+    typed = (lines.where((F.col("nature_mutation") == rules.nature) & date.isNotNull() & value.isNotNull())
+             .select(date.alias("date_mutation"), value.alias("valeur_fonciere"), *HOUSE, house.alias("house"), flat.alias("flat"),
+                     F.when(house | flat, parse_decimal_comma("surface_reelle_bati")).alias("surface"), _line_digest().alias("line")))
+    # Repeats of a line belong to one sale, so lines travel once, to where their sale is put together.
+    sale = ["date_mutation", "valeur_fonciere", *HOUSE]
+    sales = (typed.repartition(*sale).distinct().groupBy(*sale)
+             .agg(F.count(F.lit(1)).alias("n_lignes"), F.count_if("house").alias("n_maisons"),
+                  F.count_if("flat").alias("n_appartements"), F.sum("surface").alias("surface_bati"),
+                  F.count_if((F.col("house") | F.col("flat")) & F.col("surface").isNull()).alias("unmeasured")))
     price = F.try_divide("valeur_fonciere", "surface_bati")
     return (sales.where((F.col("n_maisons") + F.col("n_appartements") > 0) & (F.col("unmeasured") == 0))
             .withColumn("prix_m2", price).drop("unmeasured")

@@ -77,3 +77,12 @@ def test_every_line_is_either_eligible_or_rejected(spark, rules):
     raw = lines(spark, {}, {"surface_reelle_bati": "0"}, {"surface_reelle_bati": "n.c."}, {"valeur_fonciere": None},
                 {"valeur_fonciere": "0"}, {"date_mutation": "15/01/2020\n"}, {"type_local": None}, {"valeur_fonciere": "123,5\n"})
     assert eligible_sales(clean_transactions(raw, rules), rules).count() + rejected_lines(raw, rules).count() == raw.count()
+
+
+def test_lines_of_a_sale_travel_once_and_differ_by_any_field(spark):
+    others = {}, {"source_file": "b.txt"}, {"section": "A"}, {"no_plan": "A"}, {"section": ""}, {"valeur_fonciere": "400000,0"}
+    raw = lines(spark, *({"valeur_fonciere": "400000,00", **fields} for fields in others))
+    whole = sales.whole_sales(raw)
+    assert [(r["n_lignes"], r["n_maisons"], r["surface_bati"]) for r in whole.collect()] == [(5, 5, 500.0)]
+    plan = sales.whole_sales(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
