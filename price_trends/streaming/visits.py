@@ -49,9 +49,11 @@ def stream_visits(spark: SparkSession, source: str, table: str, ledger: str, che
     spark.createDataFrame([], VISITS_SCHEMA).write.mode("append").partitionBy("day").parquet(table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = cut_lineage(batch.select(*CHOICE).dropna(subset=["session_id", "selected_at"]).distinct()
-                          .withColumn("day", _day(F.col("selected_at"))))
-        _write(new.withColumn("batch_id", F.lit(batch_id).cast("long")), ledger, "day", "batch_id")
+        received = (batch.select(*CHOICE).dropna(subset=["session_id", "selected_at"]).distinct()
+                    .withColumn("day", _day(F.col("selected_at"))).withColumn("batch_id", F.lit(batch_id).cast("long")))
+        _write(received, ledger, "day", "batch_id")
+        # Read back by the caller's session: a stream's own one can't fit the number of tasks to the data.
+        new = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("batch_id") == batch_id)
         if not new.isEmpty():
             _update(new, table, ledger, pause_minutes)
 
@@ -63,7 +65,8 @@ def stream_visits(spark: SparkSession, source: str, table: str, ledger: str, che
 
 
 def _write(rows: DataFrame, path: str, *by: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    # Rows of one day come together first; else each task would write a file for every day.
+    rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
 def _update(new: DataFrame, table: str, ledger: str, pause_minutes: int) -> None:

@@ -1,6 +1,7 @@
 """Visits kept by a stream equal those of the whole log, in any order of arrival.  The choices are made up."""
 
 import datetime as dt
+import glob
 import random
 
 from price_trends.operators.visits import choices_by_visit, visits
@@ -41,3 +42,16 @@ def test_late_choices_extend_join_and_add_visits(spark, workdir):
     assert rows(read_visits(spark, table)) == expected
     assert rows(visits(choices_by_visit(spark.createDataFrame(choices, SELECTIONS_SCHEMA)))) == expected
     assert ("d", start, start + dt.timedelta(minutes=29 * 159), 160, 1, 1) in expected
+
+
+def test_a_day_is_kept_in_few_files(spark, workdir):
+    start = dt.datetime(2025, 1, 6, 9)
+    choices = [(i, f"s{i}", start + dt.timedelta(days=i % 3, minutes=i), "01", "A") for i in range(90)]
+    source, table, ledger = (f"{workdir}/{x}" for x in ("in", "visits", "ledger"))
+    # The first batch has no choice of a session.
+    for part in ([(1000, None, start, "01", "A")], choices):
+        spark.createDataFrame(part, SELECTIONS_SCHEMA).write.mode("append").parquet(source)
+        stream_visits(spark, source, table, ledger, f"{workdir}/checkpoint").awaitTermination()
+    assert rows(read_visits(spark, table)) == slow_visits(choices)
+    assert len(glob.glob(f"{ledger}/day=*/batch_id=*/*.parquet")) == 3
+    assert len(glob.glob(f"{table}/day=*/*.parquet")) == 3
