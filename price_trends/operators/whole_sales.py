@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from price_trends.schema import RAW_COLUMNS, TREND_KEYS
 
 STREET = ("no_voie", "btq", "type_de_voie", "voie")
 HOUSE = ("code_departement", "code_commune", *STREET)
+SALE = ("date_mutation", "valeur_fonciere", *HOUSE)
 CORRECTION = "rectificatif"
 
 
@@ -46,17 +49,21 @@ def apply_corrections(lines: DataFrame) -> DataFrame:
 
 
 def _line_digest() -> Column:
-    """16 bytes that stand for all fields of a line but its file."""
-    return F.unhex(F.md5(F.to_json(F.struct(*RAW_COLUMNS[1:]))))
+    """A number that stands for all fields of a line but its file, among the lines of one sale."""
+    # The hash passes over nulls, so it also takes which fields are null.
+    return F.xxhash64(*RAW_COLUMNS[1:], *[F.isnull(c) for c in RAW_COLUMNS[1:]])
 
 
-def whole_sales(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def whole_sales(lines: DataFrame, rules: Rules = DEFAULT_RULES, together: Sequence[str] = SALE) -> DataFrame:
     """One row per sale of houses and flats, with its price per m2 of all living area sold.
 
     Lines that differ only in their file count once.  A sale is what agrees in
     date, value and address.  Its price stands on every line, so it is divided by
     the area of all its houses and flats together; if one of them lacks its area,
     or area, value or price per m2 is out of bounds, the sale is left out.
+
+    Sales that agree in ``together``, some of the columns that make a sale, are put
+    together in one place, where later steps by these columns find them.
     """
     date, value = parse_date("date_mutation", rules.date_format), parse_decimal_comma("valeur_fonciere")
     house, flat = (F.coalesce(F.col("type_local") == kind, F.lit(False)) for kind in rules.property_types)
@@ -64,8 +71,7 @@ def whole_sales(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
              .select(date.alias("date_mutation"), value.alias("valeur_fonciere"), *HOUSE, house.alias("house"), flat.alias("flat"),
                      F.when(house | flat, parse_decimal_comma("surface_reelle_bati")).alias("surface"), _line_digest().alias("line")))
     # Repeats of a line belong to one sale, so lines travel once, to where their sale is put together.
-    sale = ["date_mutation", "valeur_fonciere", *HOUSE]
-    sales = (typed.repartition(*sale).distinct().groupBy(*sale)
+    sales = (typed.repartition(*together).distinct().groupBy(*SALE)
              .agg(F.count(F.lit(1)).alias("n_lignes"), F.count_if("house").alias("n_maisons"),
                   F.count_if("flat").alias("n_appartements"), F.sum("surface").alias("surface_bati"),
                   F.count_if((F.col("house") | F.col("flat")) & F.col("surface").isNull()).alias("unmeasured")))
@@ -81,6 +87,7 @@ def resold_houses(sales: DataFrame) -> DataFrame:
 
     Only sales of exactly one house count, at a full address.  A day on which one
     house has several prices is left out.  One row per two consecutive sales.
+    Sales put ``together`` by :data:`HOUSE` are not sent again.
     """
     located = [c for c in HOUSE if c not in ("btq", "type_de_voie")]
     single = sales.where((F.col("n_maisons") == 1) & (F.col("n_appartements") == 0)).dropna(subset=located)

@@ -177,7 +177,7 @@ def whole_sales(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RUL
 
 
 def resold_houses(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return sales.resold_houses(whole_sales(spark, tables_dir, rules))
+    return sales.resold_houses(sales.whole_sales(lines(spark, tables_dir), rules, together=sales.HOUSE))
 
 
 def estimate_sale_values(spark: SparkSession, tables_dir: str, year: int = END_YEAR, rules: Rules = DEFAULT_RULES,
@@ -194,7 +194,7 @@ def estimate_sale_values(spark: SparkSession, tables_dir: str, year: int = END_Y
 
 def price_index(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Yearly price level per department, from the houses of the long history sold more than once."""
-    return index.price_index(sales.resold_houses(sales.whole_sales(history_lines(spark, tables_dir), rules)))
+    return index.price_index(sales.resold_houses(sales.whole_sales(history_lines(spark, tables_dir), rules, together=sales.HOUSE)))
 
 
 def price_breaks(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -54,6 +54,14 @@ def test_resales_pair_consecutive_dates_of_one_house(spark):
         (dt.date(2020, 1, 15), dt.date(2022, 1, 15), 50.0), (dt.date(2022, 1, 15), dt.date(2024, 1, 15), -50.0)]
 
 
+def test_resales_need_one_shuffle_where_lines_of_a_house_are_together(spark):
+    raw = lines(spark, {}, {"date_mutation": "15/01/2022", "valeur_fonciere": "300000,00"})
+    found = sales.resold_houses(sales.whole_sales(raw, together=sales.HOUSE))
+    assert [r.evolution for r in found.collect()] == [50.0]
+    plan = sales.resold_houses(sales.whole_sales(raw, together=sales.HOUSE))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_growth_is_confident_only_with_enough_sales_apart(spark):
     def sold(commune, year, prices):
         return [("a.txt", "01", commune, year, float(p)) for p in prices]
