@@ -86,6 +86,17 @@ def test_nearest_prices_equal_a_full_sort():
             assert row[np.isfinite(row)].tolist() == [b[2] for b in best]
 
 
+def test_nearest_prices_of_many_places_stay_apart():
+    chance = np.random.default_rng(5)
+    area, day, price, place = (chance.integers(*ends, 400) for ends in ((20, 60), (0, 900), (500, 5000), (0, 50)))
+    asked_area, asked_day, asked_place = (chance.integers(*ends, 200) for ends in ((10, 70), (0, 1000), (0, 55)))
+    together = nearest_prices(asked_area.astype(float), asked_day, area.astype(float), day, price.astype(float), 5, 730, asked_place, place)
+    for i in range(55):
+        asked, own = asked_place == i, place == i
+        alone = nearest_prices(asked_area[asked].astype(float), asked_day[asked], area[own].astype(float), day[own], price[own].astype(float), 5, 730)
+        assert np.array_equal(together[asked], alone, equal_nan=True)
+
+
 def test_sketches_of_new_files_join_the_stored_ones(spark, workdir):
     chance, schema = random.Random(4), "source_file string, code_departement string, commune string, annee int, prix_m2 double"
     rows = [(f"{chance.choice('abc')}.txt", chance.choice(["01", None]), chance.choice(["A", "B", None]), 2020, round(chance.lognormvariate(8, 0.4), 1))
