@@ -74,3 +74,12 @@ def test_approx_median_rank_error(spark):
     below = sum(1 for _, v in rows if v < m - 0.005)
     above = sum(1 for _, v in rows if v > m + 0.005)
     assert below <= 0.51 * n and above <= 0.51 * n
+
+
+def test_values_are_sent_to_their_bin_only_once(spark):
+    df = spark.range(1000).selectExpr("id % 7 AS k", "double(id) AS v")
+    plan = exact_median(df, ["k"], "v")._jdf.queryExecution().executedPlan().toString()
+    sent = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # The values (shown for both steps, which share them), the sizes of bins and what is found in them.
+    assert len(sent) <= 5, plan
+    assert not any("_v" in line.split("hashpartitioning")[1] for line in sent), plan
