@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from price_trends.config import DEFAULT_RULES, Rules
 from price_trends.functions import parse_date, parse_decimal_comma, pct_change
-from price_trends.operators.median import null_safe_join
 from price_trends.schema import RAW_COLUMNS, TREND_KEYS
 
 STREET = ("no_voie", "btq", "type_de_voie", "voie")
@@ -44,7 +43,10 @@ def apply_corrections(lines: DataFrame) -> DataFrame:
     corrects = is_correction()
     same = [c for c in RAW_COLUMNS if c not in ("source_file", "valeur_fonciere")]
     corrections = lines.where(corrects)
-    kept = null_safe_join(lines.where(~corrects), corrections.select(*same).distinct(), same, "left_anti")
+    # Lines are sorted and compared by a number first, and in full only where it agrees.  Inside a struct nulls equal each other.
+    digest, line = F.xxhash64(*same), F.struct(*same)
+    anew = corrections.select(digest.alias("_digest"), line.alias("_line")).distinct()
+    kept = lines.where(~corrects).join(anew, (digest == F.col("_digest")) & (line == F.col("_line")), "left_anti")
     return kept.select(*RAW_COLUMNS).unionByName(corrections.select(*RAW_COLUMNS))
 
 

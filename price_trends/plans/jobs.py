@@ -36,7 +36,7 @@ from price_trends.operators import price_index as index
 from price_trends.operators import whole_sales as sales
 from price_trends.operators.cleaning import clean_transactions as _clean
 from price_trends.operators.cleaning import selected_lines
-from price_trends.plans.staging import materialized_sales
+from price_trends.plans.staging import materialized_sales, trend_sales
 from price_trends.sources.store import refresh_trends, write_quarantine
 from price_trends.sources.tables import read_lines_table, read_selections, read_versions, read_store as _read_store
 
@@ -234,8 +234,8 @@ def versioned_store(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT
     the trends of the ordinary files, and those after the correction files."""
     path, raw = target or shared_work_dir(spark, "versioned-store"), lines(spark, tables_dir)
     refresh_trends(store(spark, tables_dir), path)
-    refresh_trends(trends.yearly_trends(materialized_sales(raw.where(~sales.is_correction()), rules)), path)
-    refresh_trends(trends.yearly_trends(materialized_sales(sales.apply_corrections(raw), rules)), path)
+    refresh_trends(trends.yearly_trends(trend_sales(raw.where(~sales.is_correction()), rules)), path)
+    refresh_trends(trends.yearly_trends(trend_sales(sales.apply_corrections(raw), rules)), path)
     return read_versions(spark, path)
 
 

@@ -43,6 +43,12 @@ def test_corrections_replace_the_lines_they_publish_anew(spark):
                      ("rectificatif.txt", "HAUTE", "250000,00"), ("rectificatif.txt", "NEUVE", "250000,00")]
 
 
+def test_corrected_lines_are_found_by_a_number_first(spark):
+    plan = sales.apply_corrections(lines(spark, {}))._jdf.queryExecution().optimizedPlan().toString()
+    join = next(line for line in plan.splitlines() if "Join LeftAnti" in line)
+    assert "xxhash64" in join and "coalesce" not in join and "<=>" not in join
+
+
 def test_resales_pair_consecutive_dates_of_one_house(spark):
     raw = lines(spark, {}, {"date_mutation": "15/01/2022", "valeur_fonciere": "300000,00"},
                 {"date_mutation": "15/01/2021", "valeur_fonciere": "1"},
