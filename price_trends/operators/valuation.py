@@ -34,7 +34,7 @@ MODEL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FIELDS]
 # A group of this many sales has half of its difference counted.
 SHRINKAGE = 4.0
 # Bin width of the logarithms of prices, for their medians.
-LOG_BIN = 0.001
+LOG_BIN = 0.2
 
 
 def _size(surface: str) -> Column:
@@ -56,16 +56,19 @@ def train_valuation(sales: DataFrame, model: str) -> None:
     The model has a row per level and group: the group's fields and what it adds
     to the logarithm of the price per m2.  Without sales it is empty.
     """
-    known = cut_lineage(sales.select(*[F.col(c) for c in FIELDS if c != "size"], _size("surface_bati").alias("size"),
-                                     F.log("prix_m2").alias("price"), F.lit(0.0).alias("total")))
+    known = sales.select(*[F.col(c) for c in FIELDS if c != "size"], _size("surface_bati").alias("size"),
+                         F.log("prix_m2").alias("price"), F.lit(0.0).alias("total"))
     parts = known.sparkSession.createDataFrame([], MODEL_SCHEMA)
     for number, keys in enumerate(LEVELS if not known.isEmpty() else ()):
         left = known.withColumn("left", F.col("price") - F.col("total")).withColumn("every", F.lit(1))
         groups = exact_median(left, [*keys, "every"], "left", LOG_BIN)
         pull = F.col("n") / (F.col("n") + SHRINKAGE) if keys else F.lit(1.0)
         effects = cut_lineage(groups.select(*keys, (F.col("median") * pull).alias("effect")))
-        known = cut_lineage(_explained(known, effects, keys, "total"))
         parts = parts.unionByName(effects.withColumn("level", F.lit(number)), allowMissingColumns=True)
+        if number + 1 < len(LEVELS):
+            known = _explained(known, effects, keys, "total")
+            # Levels with few groups are joined again at the next one, which costs less than keeping all sales.
+            known = cut_lineage(known) if "commune" in keys else known
     parts.write.mode("overwrite").parquet(model)
 
 

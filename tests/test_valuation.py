@@ -33,3 +33,15 @@ def test_a_model_without_sales_estimates_nothing(spark, sf001, workdir):
     sales = jobs.eligible_sales(spark, sf001).withColumns({"type_de_voie": F.lit("RUE"), "voie": F.lit("HAUTE")})
     valuation.train_valuation(sales.limit(0), model)
     assert valuation.estimate_values(sales, model).count() == 0
+
+
+def test_training_keeps_all_sales_only_after_levels_with_many_groups(spark, sf001, workdir, monkeypatch):
+    kept, keep = [], valuation.cut_lineage
+
+    def watch(df):
+        kept.append("total" in df.columns)
+        return keep(df)
+
+    monkeypatch.setattr(valuation, "cut_lineage", watch)
+    jobs.estimate_sale_values(spark, sf001, model=os.path.join(workdir, "model"))
+    assert sum(kept) == 3 and len(kept) == 3 + len(valuation.LEVELS)
