@@ -8,6 +8,7 @@ import time
 from price_trends.operators.cleaning import clean_transactions
 from price_trends.operators.eligibility import eligible_sales
 from price_trends.operators.trends import yearly_trends, yearly_trends_per_file
+from price_trends.plans import staging
 from price_trends.sources.tables import read_store
 from price_trends.sources.text_folder import read_folder
 from price_trends.streaming.file_loads import stream_append_per_file, stream_refresh
@@ -73,6 +74,17 @@ def test_stream_append_per_file_appends_each_file_once(spark, workdir):
     assert _rows(read_store(spark, store)) == _rows(per_file.drop("source_file"))
 
 
+def test_stream_append_per_file_does_not_keep_the_sales_it_reads_once(spark, workdir, monkeypatch):
+    def refuse(sales):
+        raise AssertionError("sales are kept")
+
+    monkeypatch.setattr(staging, "cut_lineage", refuse)
+    watched, store = os.path.join(workdir, "in"), os.path.join(workdir, "store")
+    write_file(watched, "a.txt", A_TXT)
+    stream_append_per_file(spark, watched, store, os.path.join(workdir, "checkpoint")).awaitTermination()
+    assert _rows(read_store(spark, store)) == _rows(yearly_trends(_eligible(spark, watched)))
+
+
 def test_selection_stream_answers_every_row_once(spark, workdir):
     trends = spark.createDataFrame(
         [("10", "A", 2020, 1.0, 1), ("10", "A", 2024, 2.0, 1)],
